@@ -155,6 +155,7 @@ def annotate(df: DataFrame, hits: str, has_lower: str, but_at: str) -> DataFrame
     so Catalyst evaluates it once per row instead of inlining it into every use.
     """
     h = F.col(hits)
+    n = F.size(h)
     df = df.withColumn(
         "_zip",
         F.arrays_zip(
@@ -162,19 +163,27 @@ def annotate(df: DataFrame, hits: str, has_lower: str, but_at: str) -> DataFrame
             _shift(h, 1, HIT_TYPE).alias("p1"),
             _shift(h, 2, HIT_TYPE).alias("p2"),
             _shift(h, 3, HIT_TYPE).alias("p3"),
+            F.array_repeat(F.col(has_lower), n).alias("lower_any"),
+            F.array_repeat(F.col(but_at), n).alias("but_at"),
         ),
     )
-    lower_any, but_pos = F.col(has_lower), F.col(but_at)
 
+    # Lambdas read only their own element: a row-level column referenced inside a lambda
+    # may be inlined by Catalyst and then re-evaluated once per element.
     def one(z: Column) -> Column:
         cur = z["cur"]
         base = cur["ent"]["valence"]
         tok = cur["tok"]
-        caps = tok.rlike("\\p{L}") & ~tok.rlike("\\p{Ll}") & lower_any
-        v = F.when(caps, base + _sign(base) * CAPS_INCREMENT).otherwise(base)
-        for prev in (z["p1"], z["p2"], z["p3"]):
-            v = F.when(prev.isNull(), v).otherwise(_context_step(v, cur["pos"], prev))
+        caps = tok.rlike("\\p{L}") & ~tok.rlike("\\p{Ll}") & z["lower_any"]
+        v0 = F.when(caps, base + _sign(base) * CAPS_INCREMENT).otherwise(base)
+        # Nearest previous hit first; a fold keeps the expression linear in the steps.
+        v = F.aggregate(
+            F.array(z["p1"], z["p2"], z["p3"]),
+            v0,
+            lambda acc, prev: F.when(prev.isNull(), acc).otherwise(_context_step(acc, cur["pos"], prev)),
+        )
         pos1 = cur["pos"] + 1
+        but_pos = z["but_at"]
         contrast = (
             F.when(but_pos == 0, F.lit(1.0))
             .when(pos1 < but_pos, F.lit(BUT_BEFORE))
@@ -297,21 +306,25 @@ def _text_features(df: DataFrame, text_col: str) -> DataFrame:
 
 
 def _with_annotation_by_literals(df: DataFrame, text_col: str, lex: LexiconLiterals) -> DataFrame:
-    """Literal-lookup path: hash membership per token, entries built for hits only."""
-    df = _text_features(df, text_col)
-    toks, ltoks = F.col("_toks"), F.col("_ltoks")
-    positions = F.filter(F.sequence(F.lit(0), F.size(toks) - 1), lambda i: lex.is_entry(ltoks[i]))
+    """Literal-lookup path: hash membership per token, entries built for hits only.
+
+    Lambdas only read their own element: an outer array indexed inside a lambda would be
+    re-evaluated per element once Catalyst inlines it, which is quadratic in tokens.
+    """
+    df = _text_features(df, text_col).drop("_ltoks")
+    tagged = F.transform(
+        "_toks", lambda t, i: F.struct(i.alias("pos"), t.alias("tok"), F.lower(t).alias("lt"))
+    )
+    candidates = F.filter(tagged, lambda x: lex.is_entry(x["lt"]))
     found = F.transform(
-        positions,
-        lambda i: F.struct(
-            i.alias("pos"),
-            toks[i].alias("tok"),
-            _entry_struct(lex.kind_of(ltoks[i]), lex.valence_of(ltoks[i])).alias("ent"),
+        candidates,
+        lambda x: F.struct(
+            x["pos"].alias("pos"),
+            x["tok"].alias("tok"),
+            _entry_struct(lex.kind_of(x["lt"]), lex.valence_of(x["lt"])).alias("ent"),
         ),
     )
-    empty = F.array().cast(f"array<{HIT_TYPE}>")
-    df = df.withColumn("_hits", F.when(F.size(toks) > 0, found).otherwise(empty))
-    df = df.drop("_toks", "_ltoks")
+    df = df.withColumn("_hits", found).drop("_toks")
     return annotate(df, "_hits", "_has_lower", "_but_at")
 
 
@@ -367,8 +380,11 @@ def token_valences(
     map_limit: int = MAP_LOOKUP_MAX_TOKENS,
 ) -> DataFrame:
     """One row per word token: keys, token_position, token, valence before contrast."""
-    ann = with_annotation(df.select(*key_cols, text_col), text_col, lexicon, map_limit)
-    hits = ann.select(*key_cols, F.explode("_ann").alias("a"))
+    cols = list(dict.fromkeys([*key_cols, text_col]))
+    ann = with_annotation(df.select(*cols), text_col, lexicon, map_limit)
+    # explode_outer plus an explicit filter: no inferred pre-filter that would duplicate
+    # the scoring expression below the generator.
+    hits = ann.select(*key_cols, F.explode_outer("_ann").alias("a")).where(F.col("a").isNotNull())
     return hits.select(
         *key_cols,
         F.col("a.pos").cast("int").alias("token_position"),
