@@ -7,7 +7,7 @@ a left-semi style lookup: the accounts' key column is joined, not collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.text import strip_whitespace
@@ -22,18 +22,33 @@ def _flag_known(facts: DataFrame, customers: DataFrame, key: str = "customer_id"
     return joined.withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
 
 
+def _later_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds `_later_copy`: true on every row of a key but one.
+
+    The kept row is the smallest row id of its key, found by a min aggregate that Spark
+    combines map-side, and matched back by row id. A key holding a large share of all
+    rows is therefore never sorted or gathered in one task, as a window over the key
+    would do. Row ids come from the scan's partition and position, so both uses of `df`
+    number the rows alike; pass a scan (or narrow projections of one), never the output
+    of a shuffle, whose row order is not repeatable.
+    """
+    with_id = df.withColumn("_rid", F.monotonically_increasing_id())
+    firsts = with_id.groupBy(*keys).agg(F.min("_rid").alias("_rid")).withColumn("_first", F.lit(True))
+    joined = with_id.join(firsts.select("_rid", "_first"), "_rid", "left")
+    return joined.withColumn("_later_copy", F.col("_first").isNull()).drop("_rid", "_first")
+
+
 def validate_usage(usage: DataFrame, customers: DataFrame) -> DataFrame:
     """Every stored usage row with a reason (NULL when clean).
 
-    Copies of a (customer_id, log_month) row are numbered within their key; rows sharing
-    the key are identical, so which copy counts as first does not matter.
+    Rows sharing (customer_id, log_month) are identical copies, so which copy counts as
+    first does not matter; see `_later_copies`.
     """
-    w = Window.partitionBy("customer_id", "log_month").orderBy("customer_id")
-    flagged = _flag_known(usage, customers).withColumn("_copy", F.row_number().over(w))
+    flagged = _flag_known(_later_copies(usage, ["customer_id", "log_month"]), customers)
     eng = F.col("feature_engagement_score")
     reason = (
         F.when(~F.col("_known"), F.lit("unknown_customer"))
-        .when(F.col("_copy") > 1, F.lit("repeat"))
+        .when(F.col("_later_copy"), F.lit("repeat"))
         .when(F.col("login_count").isNull(), F.lit("missing_logins"))
         .when(eng.isNull(), F.lit("missing_engagement"))
         .when((F.col("login_count") < 0) | (eng < 0) | (eng > 100), F.lit("out_of_range"))
@@ -43,11 +58,10 @@ def validate_usage(usage: DataFrame, customers: DataFrame) -> DataFrame:
 
 def validate_tickets(tickets: DataFrame, customers: DataFrame) -> DataFrame:
     """Every stored ticket row with a reason (NULL when clean)."""
-    w = Window.partitionBy("ticket_id").orderBy("ticket_id")
-    flagged = _flag_known(tickets, customers).withColumn("_copy", F.row_number().over(w))
+    flagged = _flag_known(_later_copies(tickets, ["ticket_id"]), customers)
     text = F.col("ticket_text")
     reason = (
-        F.when(F.col("_copy") > 1, F.lit("repeat"))
+        F.when(F.col("_later_copy"), F.lit("repeat"))
         .when(F.col("customer_id").isNull(), F.lit("no_customer"))
         .when(~F.col("_known"), F.lit("unknown_customer"))
         .when(text.isNull() | (F.length(strip_whitespace(text)) == 0), F.lit("no_text"))

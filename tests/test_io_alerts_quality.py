@@ -3,6 +3,9 @@
 import json
 import os
 import uuid
+from collections import Counter
+
+import pandas as pd
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,19 +70,19 @@ def test_payloads_keep_nulls_and_key_order(spark):
     assert list(json.loads(p).items()) == [("company", "Ünïcode 株式会社"), ("mrr", 501), ("score", 12), ("momentum", None)]
 
 
-class FileSender:
-    """Writes each payload to a file instead of posting it (no port is opened)."""
-
-    def __init__(self, folder):
-        self.folder = folder
+def test_delivery_logs_one_row_per_alert(spark, data_dir, tmp_path):
+    # Defined here so executors receive the class by value; they cannot import test modules.
+    class FileSender:
+        """Writes each payload to a file instead of posting it (no port is opened)."""
 
-    def __call__(self, customer_id, payload):
-        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as f:
-            f.write(payload)
-        return "sent", 200
+        def __init__(self, folder):
+            self.folder = folder
 
+        def __call__(self, customer_id, payload):
+            with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as f:
+                f.write(payload)
+            return "sent", 200
 
-def test_delivery_logs_one_row_per_alert(spark, data_dir, tmp_path):
     log = jobs.alert_delivery(spark, data_dir, sender=FileSender(str(tmp_path)))
     n = jobs.risk_alerts(spark, data_dir).count()
     assert log.count() == n == len(os.listdir(tmp_path))
@@ -91,15 +94,65 @@ def test_http_sender_reports_failure_without_listener():
     assert outcome == "failed" and status is None
 
 
-def test_validation_reasons(spark, odd_dir):
+def _usage_reasons_by_hand(usage, known):
+    eng = usage["feature_engagement_score"]
+    later = usage.duplicated(subset=["customer_id", "log_month"], keep="first")
+    out = []
+    for i, r in usage.iterrows():
+        e = eng[i]
+        if r.customer_id not in known:
+            out.append("unknown_customer")
+        elif later[i]:
+            out.append("repeat")
+        elif pd.isna(r.login_count):
+            out.append("missing_logins")
+        elif pd.isna(e):
+            out.append("missing_engagement")
+        elif r.login_count < 0 or e < 0 or e > 100:
+            out.append("out_of_range")
+        else:
+            out.append(None)
+    return out
+
+
+def _ticket_reasons_by_hand(tickets, known):
+    later = tickets.duplicated(subset=["ticket_id"], keep="first")
+    out = []
+    for i, r in tickets.iterrows():
+        text = r.ticket_text
+        if later[i]:
+            out.append("repeat")
+        elif pd.isna(r.customer_id):
+            out.append("no_customer")
+        elif r.customer_id not in known:
+            out.append("unknown_customer")
+        elif text is None or (isinstance(text, float) and pd.isna(text)) or text.strip() == "":
+            out.append("no_text")
+        else:
+            out.append(None)
+    return out
+
+
+def _reason_counts(rows):
+    return sorted(Counter(rows).items(), key=lambda kv: str(kv[0]))
+
+
+def test_validation_reasons_match_rules_by_hand(spark, odd_dir):
     i = Inputs(spark, odd_dir)
+    known = set(i.customers.select("customer_id").toPandas()["customer_id"].dropna())
+    usage = i.usage.toPandas()
     u = quality.validate_usage(i.usage, i.customers)
-    assert u.count() == i.usage.count()
-    assert u.where(F.col("reason") == "repeat").count() == i.usage.count() - i.usage.dropDuplicates(
-        ["customer_id", "log_month"]).count()
+    assert u.count() == len(usage)
+    got = [(r.customer_id, r.log_month, r.reason) for r in u.collect()]
+    want = list(zip(usage.customer_id, usage.log_month, _usage_reasons_by_hand(usage, known)))
+    assert _reason_counts(got) == _reason_counts(want)
+
+    tickets = i.tickets.toPandas()
     t = quality.validate_tickets(i.tickets, i.customers)
-    assert t.where(F.col("reason") == "repeat").count() == i.tickets.count() - i.tickets.select(
-        "ticket_id").distinct().count()
+    assert t.count() == len(tickets)
+    got = [(r.ticket_id, r.reason) for r in t.collect()]
+    want = list(zip(tickets.ticket_id, _ticket_reasons_by_hand(tickets, known)))
+    assert _reason_counts(got) == _reason_counts(want)
 
 
 def test_churn_model_beats_chance_on_held_out_accounts(spark):
