@@ -10,17 +10,23 @@ from __future__ import annotations
 
 import hashlib
 import json
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import rules
 
+# Senders and the delivery function travel to executors by value, so delivery works
+# whether or not the package is installed on the workers' Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ALERT_PROBABILITY_ABOVE = 60.0
 ALERT_SCORE_BELOW = 40.0
 ALERT_MRR_ABOVE = 500

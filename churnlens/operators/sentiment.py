@@ -230,7 +230,12 @@ def with_compound(df: DataFrame, text_col: str, out: str) -> DataFrame:
     df = df.withColumn("_s2", F.when(s > 0, s + (excl + quest)).when(s < 0, s - (excl + quest)).otherwise(s))
     s2 = F.col("_s2")
     df = df.withColumn("_norm", s2 / F.sqrt(s2 * s2 + NORMALIZATION_ALPHA))
-    df = df.withColumn(out, round_half_away(F.col("_norm"), SCORE_DIGITS))
+    # The score leaves a one-element generator: predicate pushdown cannot move a filter
+    # on a generator's output below it, so a later filter on the score (or on a label
+    # derived from it) stops here instead of inlining the whole scorer, whose arrays each
+    # expression references several times, into the filter condition.
+    score = round_half_away(F.col("_norm"), SCORE_DIGITS)
+    df = df.select("*", F.explode_outer(F.array(score)).alias(out))
     return df.drop("_s", "_s2", "_norm")
 
 
