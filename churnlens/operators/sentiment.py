@@ -6,12 +6,12 @@ contrast around ``but``, punctuation emphasis, and the ``s / sqrt(s^2 + 15)`` no
 
 Execution plan. Scoring is row-local, so the whole scorer is one narrow stage: tokens are an
 array column, and lexicon lookups, context rules and the sum are array higher-order
-functions, with no explode and no shuffle of the (large) ticket table. The lexicon reaches
-the tasks as a single map value, built on the cluster by an uncorrelated scalar subquery
-and shipped once per query like a broadcast. Because that value is held by every task, its
-size is checked first; a lexicon beyond ``MAP_LOOKUP_MAX_TOKENS`` entries is joined
-instead (tokens of each distinct text exploded and shuffle-joined to the lexicon, then
-regrouped per text), which needs no bound at all.
+functions, with no explode and no shuffle of the (large) ticket table. The lexicon is a
+parameter table that does not grow with the data; it is read once, at most
+``MAP_LOOKUP_MAX_TOKENS`` + 1 rows, and reaches the tasks as plan literals (hash sets and
+a map), like a broadcast of checked size. A larger lexicon is joined instead (tokens of
+each distinct text exploded and shuffle-joined to the lexicon, then regrouped per text),
+which needs no bound at all.
 
 Context rules look at the kinds of the 1-3 previous tokens. They are read from shifted
 copies of the kinds array, so every lambda is element-local and the cost stays linear in

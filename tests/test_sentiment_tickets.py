@@ -126,3 +126,30 @@ def test_scorer_plan_has_no_python_and_no_shuffle(spark, data_dir, lex):
     t = load(spark, data_dir, "fact_support_tickets").select("ticket_id", "ticket_text")
     plan = sentiment.with_score(t, "ticket_text", lex)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "BatchEvalPython" not in plan
+
+
+def test_scorer_disagreement_equals_pairing_both_outputs(spark, odd_dir):
+    from churnlens.operators import reports
+
+    t = load(spark, odd_dir, "fact_support_tickets")
+    lex = load(spark, odd_dir, "sentiment_lexicon")
+    got = reports.scorer_disagreement(tickets.dedup_tickets(t), lex)
+    v1 = tickets.score_tickets(t, lex, "v1").select(
+        "customer_id", "ticket_text", F.col("sentiment_score").alias("score_v1"),
+        F.col("sentiment_label").alias("label_v1"))
+    v2 = tickets.score_tickets(t, lex, "v2").select(
+        F.col("customer_id").alias("c2"), F.col("ticket_text").alias("t2"),
+        F.col("sentiment_score").alias("score_v2"), F.col("sentiment_label").alias("label_v2"))
+    paired = v1.join(v2, v1.customer_id.eqNullSafe(v2.c2) & v1.ticket_text.eqNullSafe(v2.t2))
+    want = paired.where(~F.col("label_v1").eqNullSafe(F.col("label_v2"))).select(
+        "customer_id", "ticket_text", "score_v1", "score_v2", "label_v1", "label_v2")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_filter_on_score_does_not_inline_the_scorer(spark, data_dir, lex):
+    t = load(spark, data_dir, "fact_support_tickets").select("ticket_id", "ticket_text")
+    scored = sentiment.with_score(t, "ticket_text", lex).where(F.col("sentiment_score") < 0)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("aggregate(" in line or "transform(" in line for line in filters)
