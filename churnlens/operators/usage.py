@@ -1,9 +1,11 @@
 """Usage operators: exact per-customer means and login momentum.
 
-All usage work shares one shuffle: rows are hash-partitioned by customer_id once, and the
-copy removal (by customer and month), the ``lag`` window and the per-customer aggregate
-all reuse that partitioning. A customer has at most one row per logged month, so no
-partition key can grow beyond the number of months.
+Copies of a (customer_id, log_month) row are removed by an aggregate that Spark combines
+map-side, so even a row repeated across a large share of the table is reduced before it
+is shuffled. Only the distinct months are then hash-partitioned by customer_id, and the
+``lag`` window and the per-customer aggregate share that one partitioning. A customer
+has at most one row per logged month, so no window partition grows beyond the number of
+months.
 """
 
 from __future__ import annotations
@@ -20,8 +22,7 @@ LOGIN_DIGITS = 0
 
 def distinct_months(usage: DataFrame) -> DataFrame:
     """One row per (customer_id, log_month); rows sharing both are identical copies."""
-    by_customer = usage.repartition("customer_id")
-    return by_customer.groupBy("customer_id", "log_month").agg(
+    return usage.groupBy("customer_id", "log_month").agg(
         F.max("login_count").alias("login_count"),
         F.max("feature_engagement_score").alias("feature_engagement_score"),
     )
