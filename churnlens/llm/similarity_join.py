@@ -11,7 +11,7 @@ join is exact and works with grouped prefixes:
 3. Each group is compared with one central group of those it shares a prefix shingle with. That
    joins large clusters at once. Only pairs of groups that are still apart are then listed, and
    only if their sizes and the places of the common shingle leave a link possible.
-4. Group pairs are expand into their members, and these are compared on their full sets.
+4. Group pairs are expanded into their members, and these are compared on their full sets.
 
 Nothing is capped: a shingle missing from the bounded list of common ones costs time, never a link.
 """
@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ def _common(docs: DataFrame, size: int, bits: int) -> np.ndarray:
         total = np.add.reduceat(number[order], first)
         common = total >= COMMON_FROM
         bucket = np.int64(frame["bucket"].iloc[0]) << 32
-        return frame.iloc[:0][[]].assign(key=keys[first][common].astype(np.int64) + bucket, texts=total[common])
+        return pd.DataFrame({"key": keys[first][common].astype(np.int64) + bucket, "texts": total[common]})
 
     found = (
         docs.select("text")
@@ -93,9 +94,8 @@ def _common(docs: DataFrame, size: int, bits: int) -> np.ndarray:
     return top["key"].to_numpy(np.uint64)[::-1].copy()
 
 
-def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _signatures(docs: DataFrame, size: int, percent: int, bits: int) -> DataFrame:
     """For each text: its number of shingles, two hashes of its set, its group and its prefix."""
-    bits = max(6, min(20, math.ceil(math.log2(2 * shuffle_partitions(docs.sparkSession)))))
     ranked = _common(docs, size, bits)
     order = np.argsort(ranked)
     shared = docs.sparkSession.sparkContext.broadcast((ranked[order], order))
@@ -136,6 +136,53 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
+def _shared_prefixes(signed: DataFrame, bits: int) -> DataFrame:
+    """Prefix shingles that several groups have: ``token``, ``bunch``, ``place`` in the group's
+    prefix, and ``centre``, the group that has the shingle earliest.
+
+    Tasks send each group once, in packed arrays (14 bytes a shingle), to the range of its hashes.
+    """
+    shift = np.uint64(32 - bits)
+
+    def send(batches):
+        for batch in batches:
+            bunch, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            lists = batch.column(1).take(pa.array(first))
+            sizes = np.diff(lists.offsets.to_numpy())
+            keys = lists.flatten().to_numpy().view(np.uint64) >> shift
+            place = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            order = np.argsort(keys, kind="stable")
+            keys, bunch, place = keys[order], np.repeat(bunch, sizes)[order], np.minimum(place, 0xFFFF).astype(np.uint16)[order]
+            edges = np.searchsorted(keys, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32))
+            cuts = [(b, slice(i, j)) for b, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if j > i]
+            low = keys.astype(np.uint32)
+            yield pa.record_batch(
+                {
+                    "bucket": pa.array([b for b, _ in cuts], pa.int32()),
+                    **{name: pa.array([x[c].tobytes() for _, c in cuts], pa.binary()) for name, x in (("token", low), ("bunch", bunch), ("place", place))},
+                }
+            )
+
+    def meet(frame: pd.DataFrame) -> pd.DataFrame:
+        token, bunch, place = (
+            np.frombuffer(b"".join(frame[c]), kind) for c, kind in (("token", np.uint32), ("bunch", np.int64), ("place", np.uint16))
+        )
+        order = np.lexsort((bunch, token))
+        token, bunch, place = token[order], bunch[order], place[order]
+        new = np.concatenate([[True], (token[1:] != token[:-1]) | (bunch[1:] != bunch[:-1])])
+        token, bunch, place = token[new], bunch[new], place[new]
+        first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+        sizes = np.diff(np.concatenate([first, [len(token)]]))
+        early = np.lexsort((place, token))[first]  # both orders keep the tokens in the same runs
+        many = np.repeat(sizes > 1, sizes)
+        key = token.astype(np.int64) + (np.int64(frame["bucket"].iloc[0]) << 32)
+        found = {"token": key, "bunch": bunch, "place": place.astype(np.int32), "centre": np.repeat(bunch[early], sizes)}
+        return pd.DataFrame({name: column[many] for name, column in found.items()})
+
+    packed = signed.select("bunch", "prefix").mapInArrow(send, "bucket int, token binary, bunch binary, place binary")
+    return packed.groupBy("bucket").applyInPandas(meet, "token long, bunch long, place int, centre long")
+
+
 def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b: ids of texts) whose full shingle sets are similar enough."""
 
@@ -165,20 +212,16 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id the document can reach (its
     own if it has no links). A null ``doc_id`` has a null component.
     """
-    signed = stored(_signatures(docs, shingle_words, percent), "signatures")
+    # Hashes are dealt out in 2 ** bits ranges, a few for each shuffle partition.
+    bits = max(6, min(20, math.ceil(math.log2(2 * shuffle_partitions(docs.sparkSession)))))
+    signed = stored(_signatures(docs, shingle_words, percent, bits), "signatures")
     full = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # One member for each distinct set; its copies follow it without being compared.
     members = stored(
         full.groupBy("set_a", "set_b", "bunch", F.col("n_shingles").alias("n")).agg(F.min("doc_id").alias("item")), "members"
     )
     bunches = stored(members.groupBy("bunch").agg(F.min("item").alias("leader"), F.min("n").alias("n"), F.count("*").alias("size")), "bunches")
-    index = (
-        full.select("doc_id", "prefix")
-        .join(bunches.select(F.col("leader").alias("doc_id"), "bunch", "n"), "doc_id")
-        .select("bunch", "n", F.posexplode("prefix").alias("place", "token"))
-    )
-    centres = index.groupBy("token").agg(F.min_by("bunch", "place").alias("centre"), F.count("*").alias("k")).where("k > 1")
-    index = stored(index.join(centres.drop("k"), "token"), "shared_prefixes")
+    index = stored(_shared_prefixes(full, bits), "shared_prefixes")
 
     nearest = (
         index.where("bunch <> centre")
@@ -198,8 +241,8 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     members = stored(
         members.join(joined, "item", "left").select("item", "bunch", "n", F.coalesce("component", "item").alias("part")), "parts"
     )
-    parts = members.groupBy("bunch").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    parts = parts.select("bunch", F.when(F.col("low") == F.col("high"), F.xxhash64("low")).otherwise(F.xxhash64("bunch", F.lit("mixed"))).alias("part"))
+    parts = members.groupBy("bunch").agg(F.min("n").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+    parts = parts.select("bunch", "n", F.when(F.col("low") == F.col("high"), F.xxhash64("low")).otherwise(F.xxhash64("bunch", F.lit("mixed"))).alias("part"))
     rows = stored(index.drop("centre").join(parts, "bunch"), "apart")
     others = rows.select("token", F.col("part").alias("other")).distinct()
     right = rows.select("token", F.col("part").alias("other"), *(F.col(c).alias(f"{c}_b") for c in ("bunch", "n", "place")))
@@ -209,9 +252,8 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
         rows.join(others, "token").where("part < other")
         .join(right, ["token", "other"]).where(possible)
         .select(F.col("bunch").alias("bunch_a"), "bunch_b").distinct()
-        .union(parts.join(bunches.where("size > 1"), "bunch").join(
-            members.groupBy("bunch").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high"), "bunch"
-        ).select(F.col("bunch").alias("bunch_a"), F.col("bunch").alias("bunch_b")))
+        .union(members.groupBy("bunch").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+               .select("bunch", F.col("bunch").alias("bunch_b")))
     )
     side = {x: members.select(F.col("bunch").alias(f"bunch_{x}"), F.col("item").alias(x), F.col("part").alias(f"part_{x}")) for x in "ab"}
     last_pairs = (
