@@ -127,12 +127,13 @@ def _signatures(docs: DataFrame, size: int, percent: int, bits: int) -> DataFram
                         "n_shingles": pa.array(np.diff(cuts)),
                         "set_a": pa.array((sums[0][cuts[1:]] - sums[0][cuts[:-1]]).view(np.int64)),
                         "set_b": pa.array((sums[1][cuts[1:]] - sums[1][cuts[:-1]]).view(np.int64)),
+                        "parity": pa.array([_parity(sets[i:j]) if j > i else None for i, j in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
                         "bunch": pa.array(np.array(groups, np.uint64).view(np.int64)),
                         "prefix": pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(prefixes))),
                     }
                 )
 
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, bunch long, prefix array<long>"
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, parity binary, bunch long, prefix array<long>"
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
@@ -183,8 +184,35 @@ def _shared_prefixes(signed: DataFrame, bits: int) -> DataFrame:
     return packed.groupBy("bucket").applyInPandas(meet, "token long, bunch long, place int, centre long")
 
 
-def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b: ids of texts) whose full shingle sets are similar enough."""
+def _parity(shingles: np.ndarray) -> bytes:
+    """One bit for each of n to 2n buckets: whether an odd number of the n shingles falls in it."""
+    bits = max(64, 1 << (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def most_common(n_a: int, parity_a: bytes, n_b: int, parity_b: bytes) -> int:
+    """An upper bound of the shingles two texts have in common, from their parity bits.
+
+    Common shingles cancel out, so every bit that differs needs a shingle of its own.
+    """
+    a, b = np.frombuffer(parity_a, np.uint64), np.frombuffer(parity_b, np.uint64)
+    while len(a) != len(b):  # the longer one folds to half its buckets
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[: len(a) // 2] ^ a[len(a) // 2 :]
+    return (n_a + n_b - int(np.bitwise_count(a ^ b).sum())) // 2
+
+
+def _links(docs: DataFrame, signed: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b: ids of texts) whose full shingle sets are similar enough.
+
+    Parity bits, a thirtieth of a set's size, rule out nearly all others before sets are built.
+    """
+
+    @F.pandas_udf("boolean")
+    def possible(n_a: pd.Series, parity_a: pd.Series, n_b: pd.Series, parity_b: pd.Series) -> pd.Series:
+        rows = zip(n_a, parity_a, n_b, parity_b, strict=True)
+        return pd.Series([most_common(*row) * (100 + percent) >= percent * (row[0] + row[2]) for row in rows], dtype=bool)
 
     def full(batches):
         for batch in batches:
@@ -193,7 +221,9 @@ def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFr
                 values = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(sets.view(np.int64)))
                 yield pa.record_batch({"doc_id": batch.column(0)[first:last], "shingles": values})
 
-    pairs = stored(pairs, "pairs")
+    bits = {x: signed.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab"}
+    pairs = pairs.join(bits["a"], "a").join(bits["b"], "b").where(possible("n_a", "parity_a", "n_b", "parity_b"))
+    pairs = stored(pairs.select("a", "b").distinct(), "pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair_ids")
     needed = docs.select("doc_id", "text").join(small_side(ids), "doc_id", "left_semi")
     sets = stored(needed.mapInArrow(full, "doc_id long, shingles array<long>"), "pair_sets")
@@ -234,7 +264,7 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
         .join(leaders.withColumnRenamed("leader", "b"), "bunch").select("a", "b")
         .union(members.join(bunches.where("size > 1"), "bunch").where("item <> leader").select(F.col("leader").alias("a"), F.col("item").alias("b")))
     )
-    found = stored(_links(docs, first_pairs, shingle_words, percent), "first_links")
+    found = stored(_links(docs, full, first_pairs, shingle_words, percent), "first_links")
     joined = connected_components(found).withColumnRenamed("node", "item")
 
     # What is still apart: pairs of groups in different components that a link could join.
@@ -260,7 +290,7 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
         bunch_pairs.join(side["a"], "bunch_a").join(side["b"], "bunch_b")
         .where("part_a <> part_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
-    found = found.union(_links(docs, last_pairs, shingle_words, percent))
+    found = found.union(_links(docs, full, last_pairs, shingle_words, percent))
     joined = connected_components(found).withColumnRenamed("node", "item")
 
     # Copies of a set follow its member.
