@@ -273,14 +273,17 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     )
     parts = members.groupBy("bunch").agg(F.min("n").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
     parts = parts.select("bunch", "n", F.when(F.col("low") == F.col("high"), F.xxhash64("low")).otherwise(F.xxhash64("bunch", F.lit("mixed"))).alias("part"))
-    rows = stored(index.drop("centre").join(parts, "bunch"), "apart")
-    others = rows.select("token", F.col("part").alias("other")).distinct()
-    right = rows.select("token", F.col("part").alias("other"), *(F.col(c).alias(f"{c}_b") for c in ("bunch", "n", "place")))
+    rows = index.drop("centre").join(parts, "bunch")
+    apart = rows.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    rows = stored(rows.join(apart.select("token"), "token", "left_semi"), "apart")
+    # The smaller text of a linked pair has their first common shingle very early.
+    early = rows.where(F.col("place") * (100 + percent) <= F.col("n") * (100 - percent))
+    other = rows.select("token", *(F.col(c).alias(f"{c}_b") for c in ("bunch", "n", "place", "part")))
     left = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b"))
     possible = left * (100 + percent) >= percent * (F.col("n") + F.col("n_b"))
+    smaller = F.struct("n", "bunch") < F.struct("n_b", "bunch_b")
     bunch_pairs = (
-        rows.join(others, "token").where("part < other")
-        .join(right, ["token", "other"]).where(possible)
+        early.join(other, (early["token"] == other["token"]) & (F.col("part") != F.col("part_b")) & smaller & possible)
         .select(F.col("bunch").alias("bunch_a"), "bunch_b").distinct()
         .union(members.groupBy("bunch").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
                .select("bunch", F.col("bunch").alias("bunch_b")))
