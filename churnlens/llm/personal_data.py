@@ -82,17 +82,17 @@ def revealing_terms(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.regexp_extract_all(F.expr(f"substring(text, greatest(span.start - {NEARBY}, 0) + 1, least(span.start, {NEARBY}))"), F.lit(word), F.lit(0)),
         F.regexp_extract_all(F.expr(f"substring(text, span.end + 1, {NEARBY})"), F.lit(word), F.lit(0)),
     )
-    entities = texts.where(F.size("base") > 0).select("body", "text", F.explode("base").alias("span"))
-    near = entities.select("body", _lower(F.col("span.match")).alias("entity"), F.explode(around).alias("term"))
+    entities = texts.where(F.size("base") > 0).select("doc_id", "body", "text", F.explode("base").alias("span"))
+    near = entities.select("doc_id", "body", _lower(F.col("span.match")).alias("entity"), F.explode(around).alias("term"))
     clean = ~F.col("term").contains("@") & F.col("term").rlike("[^0-9 ().+-]")
-    near = near.where(clean).select("body", "entity", _lower(F.col("term")).alias("term")).distinct()
-    seen = near.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_TEXTS)
+    near = near.where(clean).select("doc_id", "body", "entity", _lower(F.col("term")).alias("term")).distinct()
+    seen = near.groupBy("entity", "term").agg(F.count("*").alias("together"), F.count_distinct("body").alias("bodies")).where(F.col("bodies") >= LEAST_TEXTS)
     clues = stored(seen.groupBy("term").agg(F.max("together").alias("together"), F.max_by("entity", "together").alias("entity")), "clues")
 
-    words = texts.select("doc_id", "body", F.explode(F.split(_lower(F.col("text")), f"[{_S}]+")).alias("term"))
-    places = stored(words.join(small_side(clues.select("term")), "term", "left_semi").distinct(), "clue_places")
-    spread = places.groupBy("term").agg(F.count_distinct("body").alias("texts"))
-    shares = near.groupBy("entity").agg(F.count_distinct("body").alias("entity_texts"))
+    # Common words are clues of many entities; they are only counted, which tasks do before any shuffle.
+    words = texts.select("doc_id", "body", F.explode(F.array_distinct(F.split(_lower(F.col("text")), f"[{_S}]+"))).alias("term"))
+    spread = words.join(small_side(clues.select("term")), "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts"))
+    shares = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_texts"))
     total = texts.count()
     share = F.col("together") / F.col("texts")
     terms = (
@@ -100,7 +100,7 @@ def revealing_terms(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("term", share.alias("share"), F.log2(share * total / F.col("entity_texts")).alias("bits"), (share >= REMOVE).alias("removed"))
     )
     terms = stored(terms.where("bits > 0"), "terms")
-    return terms, places.join(small_side(terms.select("term", "removed")), "term")
+    return terms, words.join(small_side(terms.select("term", "removed")), "term")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
