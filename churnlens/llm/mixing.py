@@ -40,7 +40,7 @@ def source_targets(sources: DataFrame, weights: int = 3) -> DataFrame:
     )
 
 
-def mix_sources(docs: DataFrame, rows_per_slice: int = 50_000) -> DataFrame:
+def mix_sources(docs: DataFrame, rows_per_slice: int = 10_000) -> DataFrame:
     """Say how often the mix takes each row of ``docs`` (``doc_id``, ``text``, ``source``).
 
     Returns ``doc_id``, ``size`` (words of the text; null: none), ``source_size``, ``target``,
