@@ -8,17 +8,16 @@ idempotency key derived from the alert so the receiver can drop repeats.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import sys
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import rules
@@ -88,8 +87,7 @@ class HttpSender:
     url: str
     timeout_s: float = 5.0
 
-    def __call__(self, customer_id: int, payload: str) -> tuple[str, int | None]:
-        key = hashlib.sha256(f"{customer_id}:{payload}".encode()).hexdigest()
+    def __call__(self, customer_id: int, payload: str, key: str) -> tuple[str, int | None]:
         req = urllib.request.Request(
             self.url,
             data=payload.encode("utf-8"),
@@ -106,8 +104,35 @@ class HttpSender:
         return ("sent" if 200 <= status < 300 else "failed"), status
 
 
-def deliver(payloads: DataFrame, sender, max_senders: int = 8) -> DataFrame:
-    """Send every payload once with ``sender``; one log row per alert.
+def with_delivery_keys(payloads: DataFrame, run_id: str) -> DataFrame:
+    """Add ``key``, which names one alert of one run.
+
+    A retried task repeats its keys; another run, or an equal second alert of the same
+    customer, gets new ones.
+    """
+    same = Window.partitionBy("customer_id", "payload").orderBy(F.lit(0))
+    parts = F.to_json(F.struct(F.lit(run_id).alias("run"), "customer_id", "payload", F.row_number().over(same).alias("n")))
+    return payloads.withColumn("key", F.sha2(parts, 256))
+
+
+def delivery_duplicates(attempts: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per idempotency key: attempts, receipts, and the duplicates that retries can have caused.
+
+    Copies of a log row count once. A retry adds at most one duplicate, so there are one fewer
+    than attempts or receipts, whichever is less. Rows without a key are left out.
+    """
+
+    def per_key(log: DataFrame, row_id: str, name: str) -> DataFrame:
+        keyed = log.where(F.col("idempotency_key").isNotNull()).dropDuplicates([row_id])
+        return keyed.groupBy("idempotency_key").agg(F.count("*").alias(name))
+
+    both = per_key(attempts, "attempt_id", "attempts").join(per_key(receipts, "receipt_id", "receipts"), "idempotency_key", "full")
+    both = both.fillna(0, ["attempts", "receipts"])
+    return both.withColumn("retry_duplicates", F.greatest(F.least("attempts", "receipts") - 1, F.lit(0)).cast("long"))
+
+
+def deliver(payloads: DataFrame, sender, max_senders: int = 8, run_id: str | None = None) -> DataFrame:
+    """Send every payload once with ``sender(customer_id, payload, key)``; one log row per alert.
 
     ``max_senders`` caps the concurrent sending tasks (and so connections to the hook);
     only the alert rows are redistributed for it.
@@ -116,8 +141,8 @@ def deliver(payloads: DataFrame, sender, max_senders: int = 8) -> DataFrame:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             outcomes, statuses = [], []
-            for cid, body in zip(pdf["customer_id"], pdf["payload"]):
-                outcome, status = sender(None if pd.isna(cid) else int(cid), body)
+            for cid, body, key in zip(pdf["customer_id"], pdf["payload"], pdf["key"]):
+                outcome, status = sender(None if pd.isna(cid) else int(cid), body, key)
                 outcomes.append(outcome)
                 statuses.append(status)
             yield pd.DataFrame(
@@ -129,8 +154,5 @@ def deliver(payloads: DataFrame, sender, max_senders: int = 8) -> DataFrame:
                 }
             )
 
-    return payloads.repartition(max_senders).mapInPandas(send, DELIVERY_SCHEMA)
-
-
-def parse_payload(payload: str) -> dict:
-    return json.loads(payload)
+    keyed = with_delivery_keys(payloads, run_id or uuid.uuid4().hex)
+    return keyed.repartition(max_senders).mapInPandas(send, DELIVERY_SCHEMA)

@@ -4,14 +4,10 @@ The scorer follows the heuristics of Hutto and Gilbert (ICWSM 2014): per-token l
 valences, emphasis for all-caps words, boosters/dampeners/negators up to three tokens back,
 contrast around ``but``, punctuation emphasis, and the ``s / sqrt(s^2 + 15)`` normalisation.
 
-Execution plan. Scoring is row-local, so the whole scorer is one narrow stage: tokens are an
-array column, and lexicon lookups, context rules and the sum are array higher-order
-functions, with no explode and no shuffle of the (large) ticket table. The lexicon is a
-parameter table that does not grow with the data; it is read once, at most
-``MAP_LOOKUP_MAX_TOKENS`` + 1 rows, and reaches the tasks as plan literals (hash sets and
-a map), like a broadcast of checked size. A larger lexicon is joined instead (tokens of
-each distinct text exploded and shuffle-joined to the lexicon, then regrouped per text),
-which needs no bound at all.
+Execution plan. Tokens of each distinct text are exploded and joined to the lexicon, and
+only the hits are regrouped per text; context rules and the sum are array higher-order
+functions over these hits. The plan is the same for a lexicon of any size: it is never read
+by the driver, and Spark broadcasts it only if its size allows.
 
 Context rules look at the kinds of the 1-3 previous tokens. They are read from shifted
 copies of the kinds array, so every lambda is element-local and the cost stays linear in
@@ -39,8 +35,6 @@ QUESTION_STEP, QUESTION_MANY = 0.18, 0.96  # per '?' for two or three; flat abov
 NORMALIZATION_ALPHA = 15.0
 SCORE_DIGITS = 4
 
-MAP_LOOKUP_MAX_TOKENS = 20_000
-
 WORD, BOOSTER, DAMPENER, NEGATOR = "word", "booster", "dampener", "negator"
 
 
@@ -247,61 +241,6 @@ def _entry_struct(kind: Column, valence: Column) -> Column:
     return F.struct(kind.alias("kind"), valence.cast("double").alias("valence"))
 
 
-@dataclass(frozen=True)
-class LexiconLiterals:
-    """A size-checked lexicon as plan literals: token sets per kind and a word->valence map.
-
-    ``isin`` over more than a handful of literals plans as ``InSet``, a hash lookup, so
-    testing a token costs O(1) whatever the lexicon size; the valence map is only read for
-    tokens already known to be words.
-    """
-
-    by_kind: tuple[tuple[str, tuple[str, ...]], ...]
-    valences: tuple[tuple[str, float], ...]
-
-    def kind_of(self, lower_token: Column) -> Column:
-        out = None
-        for kind, toks in self.by_kind:
-            if not toks:
-                continue
-            cond = lower_token.isin(*toks)
-            out = F.when(cond, F.lit(kind)) if out is None else out.when(cond, F.lit(kind))
-        return F.lit(None).cast("string") if out is None else out
-
-    def is_entry(self, lower_token: Column) -> Column:
-        every = [t for _, toks in self.by_kind for t in toks]
-        return lower_token.isin(*every) if every else F.lit(False)
-
-    def valence_of(self, lower_token: Column) -> Column:
-        if not self.valences:
-            return F.lit(None).cast("double")
-        pairs = []
-        for tok, val in self.valences:
-            pairs += [F.lit(tok), F.lit(val).cast("double")]
-        return F.create_map(*pairs)[lower_token]
-
-
-def lexicon_literals(lexicon: DataFrame, limit: int = MAP_LOOKUP_MAX_TOKENS) -> LexiconLiterals | None:
-    """Read at most ``limit`` lexicon rows for literal lookups; None when the lexicon is larger.
-
-    The lexicon is a parameter table that does not grow with the data (like a broadcast
-    variable); the bound keeps the plan small whatever lexicon a caller passes in.
-    """
-    rows = lexicon.select("token", "kind", "valence").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    kinds: dict[str, list[str]] = {}
-    valences = []
-    for r in rows:
-        if r["token"] is None or r["kind"] is None:
-            continue
-        kinds.setdefault(r["kind"], []).append(r["token"])
-        if r["kind"] == WORD and r["valence"] is not None:
-            valences.append((r["token"], float(r["valence"])))
-    by_kind = tuple((k, tuple(sorted(v))) for k, v in sorted(kinds.items()))
-    return LexiconLiterals(by_kind, tuple(sorted(valences)))
-
-
 def _text_features(df: DataFrame, text_col: str) -> DataFrame:
     """Tokens, lower-cased tokens and the text-level flags the rules need."""
     df = df.withColumn("_toks", tokens(F.col(text_col)))
@@ -310,31 +249,8 @@ def _text_features(df: DataFrame, text_col: str) -> DataFrame:
     return df.withColumn("_but_at", F.array_position("_ltoks", "but"))
 
 
-def _with_annotation_by_literals(df: DataFrame, text_col: str, lex: LexiconLiterals) -> DataFrame:
-    """Literal-lookup path: hash membership per token, entries built for hits only.
-
-    Lambdas only read their own element: an outer array indexed inside a lambda would be
-    re-evaluated per element once Catalyst inlines it, which is quadratic in tokens.
-    """
-    df = _text_features(df, text_col).drop("_ltoks")
-    tagged = F.transform(
-        "_toks", lambda t, i: F.struct(i.alias("pos"), t.alias("tok"), F.lower(t).alias("lt"))
-    )
-    candidates = F.filter(tagged, lambda x: lex.is_entry(x["lt"]))
-    found = F.transform(
-        candidates,
-        lambda x: F.struct(
-            x["pos"].alias("pos"),
-            x["tok"].alias("tok"),
-            _entry_struct(lex.kind_of(x["lt"]), lex.valence_of(x["lt"])).alias("ent"),
-        ),
-    )
-    df = df.withColumn("_hits", found).drop("_toks")
-    return annotate(df, "_hits", "_has_lower", "_but_at")
-
-
-def _with_annotation_by_join(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
-    """Shuffle-join path for lexicons too large to ship as one value.
+def with_annotation(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
+    """Add ``_ann`` (see ``annotate``) for ``text_col``, whatever the size of the lexicon.
 
     Only distinct texts are tokenised and joined; hot texts collapse in the map-side
     distinct. Each regrouped text holds only its own lexicon hits.
@@ -358,35 +274,23 @@ def _with_annotation_by_join(df: DataFrame, text_col: str, lexicon: DataFrame) -
     return out.withColumn("_ann", F.coalesce(F.col("_ann"), empty))
 
 
-def with_annotation(
-    df: DataFrame, text_col: str, lexicon: DataFrame, map_limit: int = MAP_LOOKUP_MAX_TOKENS
-) -> DataFrame:
-    """Add ``_ann`` (see ``annotate``) for ``text_col``, choosing lookup by lexicon size."""
-    lex = lexicon_literals(lexicon, map_limit)
-    if lex is not None:
-        return _with_annotation_by_literals(df, text_col, lex)
-    return _with_annotation_by_join(df, text_col, lexicon)
-
-
 def with_score(
     df: DataFrame,
     text_col: str,
     lexicon: DataFrame,
     out: str = "sentiment_score",
-    map_limit: int = MAP_LOOKUP_MAX_TOKENS,
 ) -> DataFrame:
     """Add the compound sentiment score of ``text_col`` as ``out``."""
-    ann = with_annotation(df, text_col, lexicon, map_limit)
+    ann = with_annotation(df, text_col, lexicon)
     return with_compound(ann, text_col, out).drop("_ann")
 
 
 def token_valences(
     df: DataFrame, key_cols: list[str], text_col: str, lexicon: DataFrame,
-    map_limit: int = MAP_LOOKUP_MAX_TOKENS,
 ) -> DataFrame:
     """One row per word token: keys, token_position, token, valence before contrast."""
     cols = list(dict.fromkeys([*key_cols, text_col]))
-    ann = with_annotation(df.select(*cols), text_col, lexicon, map_limit)
+    ann = with_annotation(df.select(*cols), text_col, lexicon)
     # explode_outer plus an explicit filter: no inferred pre-filter that would duplicate
     # the scoring expression below the generator.
     hits = ann.select(*key_cols, F.explode_outer("_ann").alias("a")).where(F.col("a").isNotNull())

@@ -17,7 +17,7 @@ from churnlens.operators.profiles import snapshot_alerts as _snapshot_alerts
 from churnlens.operators.profiles import snapshot_risk_matrix as _snapshot_risk_matrix
 from churnlens.plans.inputs import Inputs
 from churnlens.sources import csv as csv_io
-from churnlens.sources.tables import SCHEMAS
+from churnlens.sources.tables import SCHEMAS, table_path
 from churnlens.sources.warehouse import Warehouse, ingest, scratch_path
 
 SCORED_TABLE = "fact_support_tickets_scored"
@@ -285,6 +285,12 @@ def alert_delivery(
     return _wh(spark, warehouse).replace(log, DELIVERY_LOG_TABLE)
 
 
+def alert_delivery_idempotency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries against what the receiver logged: which retries produced duplicates."""
+    attempts, receipts = (spark.read.parquet(table_path(data_dir, t)) for t in ("webhook_attempts", "webhook_receipts"))
+    return alerts.delivery_duplicates(attempts, receipts)
+
+
 def snapshot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot_alerts(Inputs(spark, data_dir).snapshots)
 

@@ -69,18 +69,20 @@ class Warehouse:
     def rewrite(self, table: str, transform, drop_previous: bool = False) -> DataFrame:
         """Replace ``table`` by ``transform(table)`` without ever leaving it incomplete.
 
-        Spark cannot overwrite a table it is reading. The result is written in full to a
-        staging table first; only then are the names swapped, so a failure before the swap
-        leaves the previous table intact. The previous version is kept as a retired table
-        unless ``drop_previous`` (for tables this run created itself).
+        Spark cannot overwrite a table it is reading. The result is written in full to a new
+        folder, and then one catalog operation points the table at it: stopped at any moment,
+        the job leaves the complete old or the complete new rows under the table's name. The old
+        folder stays unless ``drop_previous`` (for tables this run created itself).
         """
-        token = uuid.uuid4().hex[:12]
-        staged, retired = f"{table}__staged_{token}", f"{table}__retired_{token}"
-        self.replace(transform(self.table(table)), staged)
-        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(retired)}")
-        self.spark.sql(f"ALTER TABLE {self.name(staged)} RENAME TO {self.name(table)}")
+        name, folder = self.name(table), scratch_path(self.spark, "tables", table)
+        detail = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+        previous = detail.where("col_name = 'Location'").first()["data_type"]
+        transform(self.table(table)).write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(name)
         if drop_previous:
-            self.spark.sql(f"DROP TABLE {self.name(retired)}")
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(previous)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
         return self.table(table)
 
 

@@ -2,7 +2,6 @@
 
 import json
 import os
-import uuid
 from collections import Counter
 
 import pandas as pd
@@ -78,8 +77,8 @@ def test_delivery_logs_one_row_per_alert(spark, data_dir, tmp_path):
         def __init__(self, folder):
             self.folder = folder
 
-        def __call__(self, customer_id, payload):
-            with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as f:
+        def __call__(self, customer_id, payload, key):
+            with open(os.path.join(self.folder, key), "w") as f:
                 f.write(payload)
             return "sent", 200
 
@@ -89,8 +88,46 @@ def test_delivery_logs_one_row_per_alert(spark, data_dir, tmp_path):
     assert log.where(F.col("outcome") != "sent").count() == 0
 
 
+def test_delivery_keys_repeat_within_a_run_only(spark):
+    # Made-up payloads; the first customer has two equal alerts.
+    payloads = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (None, "a")], "customer_id bigint, payload string")
+    keys = [{r.key for r in alerts.with_delivery_keys(payloads, run).collect()} for run in ("r1", "r1", "r2")]
+    assert len(keys[0]) == 4 and keys[0] == keys[1] and not keys[0] & keys[2]
+
+
+def test_delivery_duplicates(spark):
+    # Made-up logs: (row id, key). Attempt 1 is logged twice.
+    sent = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (3, 7), (4, 8), (5, 9), (6, 9)], "attempt_id bigint, idempotency_key bigint")
+    got = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, 8), (5, None), (6, 5)], "receipt_id bigint, idempotency_key bigint")
+    rows = {tuple(r) for r in alerts.delivery_duplicates(sent, got).collect()}
+    assert rows == {(7, 3, 2, 1), (8, 1, 2, 0), (9, 2, 0, 0), (5, 0, 1, 0)}
+
+
+def test_nightly_run_can_be_repeated(spark, data_dir):
+    warehouse = Warehouse.for_run(spark)
+    send = lambda customer_id, payload, key: ("sent", 200)
+    first = sorted(map(tuple, jobs.retention_nightly(spark, data_dir, warehouse, send).collect()), key=str)
+    second = sorted(map(tuple, jobs.retention_nightly(spark, data_dir, warehouse, send).collect()), key=str)
+    assert first and first == second
+    assert warehouse.table("customer_feature_profiles").count() == jobs.profiles_frame(spark, data_dir).count()
+
+
+def test_stopped_rewrite_keeps_the_table(spark):
+    warehouse = Warehouse.for_run(spark)
+    warehouse.replace(spark.range(5), "numbers")
+
+    def fail(table):
+        return table.where(F.raise_error(F.lit("stopped")).isNull())
+
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.rewrite("numbers", fail)
+    assert warehouse.table("numbers").count() == 5
+    assert warehouse.rewrite("numbers", lambda t: t.where("id > 1")).count() == 3
+    assert warehouse.rewrite("numbers", lambda t: t.where("id > 2")).count() == 2
+
+
 def test_http_sender_reports_failure_without_listener():
-    outcome, status = alerts.HttpSender("http://127.0.0.1:9/none", timeout_s=2)(1, "{}")
+    outcome, status = alerts.HttpSender("http://127.0.0.1:9/none", timeout_s=2)(1, "{}", "key")
     assert outcome == "failed" and status is None
 
 

@@ -1,5 +1,6 @@
 """Scorer, dedup and review sync against plain-Python statements of the same rules."""
 
+import time
 import brute_scorer as B
 import pandas as pd
 import pytest
@@ -48,10 +49,9 @@ def _texts(spark, data_dir, odd_dir):
     return t.unionByName(o).unionByName(extra).distinct()
 
 
-@pytest.mark.parametrize("limit", [sentiment.MAP_LOOKUP_MAX_TOKENS, 3])
-def test_scores_match_plain_statement(spark, data_dir, odd_dir, lex, limit):
+def test_scores_match_plain_statement(spark, data_dir, odd_dir, lex):
     texts = _texts(spark, data_dir, odd_dir)
-    got = sentiment.with_score(texts, "ticket_text", lex, map_limit=limit).collect()
+    got = sentiment.with_score(texts, "ticket_text", lex).collect()
     d = lexicon_dict(lex)
     bad = [(r.ticket_text, r.sentiment_score, B.score(r.ticket_text, d)) for r in got
            if r.sentiment_score != B.score(r.ticket_text, d)]
@@ -122,10 +122,20 @@ def test_score_v1_rows_match_plain_statement(spark, odd_dir):
         assert r.sentiment_label == ("Positive" if s > 0.2 else "Negative" if s < -0.1 else "Neutral")
 
 
-def test_scorer_plan_has_no_python_and_no_shuffle(spark, data_dir, lex):
+def test_scorer_plan_is_the_same_for_a_large_lexicon(spark, data_dir, lex):
+    # Made-up words, about as many as in a full sentiment lexicon.
+    more = spark.range(7500).selectExpr("concat('zz', id) AS token", "1.0D AS valence", "'word' AS kind")
+    t = load(spark, data_dir, "fact_support_tickets").select("ticket_id", "ticket_text").limit(200)
+    started = time.monotonic()
+    large = sentiment.with_score(t, "ticket_text", lex.unionByName(more.select(*lex.columns)))
+    assert time.monotonic() - started < 2
+    assert sorted(large.collect(), key=str) == sorted(sentiment.with_score(t, "ticket_text", lex).collect(), key=str)
+
+
+def test_scorer_plan_has_no_python(spark, data_dir, lex):
     t = load(spark, data_dir, "fact_support_tickets").select("ticket_id", "ticket_text")
     plan = sentiment.with_score(t, "ticket_text", lex)._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and "Python" not in plan and "BatchEvalPython" not in plan
+    assert "Python" not in plan and "BatchEvalPython" not in plan
 
 
 def test_scorer_disagreement_equals_pairing_both_outputs(spark, odd_dir):
