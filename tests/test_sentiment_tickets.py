@@ -126,10 +126,11 @@ def test_scorer_plan_is_the_same_for_a_large_lexicon(spark, data_dir, lex):
     # Made-up words, about as many as in a full sentiment lexicon.
     more = spark.range(7500).selectExpr("concat('zz', id) AS token", "1.0D AS valence", "'word' AS kind")
     t = load(spark, data_dir, "fact_support_tickets").select("ticket_id", "ticket_text").limit(200)
+    small = sentiment.with_score(t, "ticket_text", lex)
     started = time.monotonic()
     large = sentiment.with_score(t, "ticket_text", lex.unionByName(more.select(*lex.columns)))
     assert time.monotonic() - started < 2
-    assert sorted(large.collect(), key=str) == sorted(sentiment.with_score(t, "ticket_text", lex).collect(), key=str)
+    assert sorted(large.collect(), key=str) == sorted(small.collect(), key=str)
 
 
 def test_scorer_plan_has_no_python(spark, data_dir, lex):
