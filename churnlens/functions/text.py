@@ -1,8 +1,8 @@
 """Text helpers built from Spark's regex and array functions.
 
-Tokenisation is shared by the scorer and keyword counts: split on white space, strip
-leading and trailing characters that are neither letters nor digits, keep tokens of two
-characters or more. Letters, digits, white space and case are the Unicode ones.
+Tokenisation is shared by the scorer and keyword counts: of each run without white space, a
+token is what lies between its first and its last letter or digit, if that is two characters
+or more. Letters, digits, white space and case are the Unicode ones.
 """
 
 from __future__ import annotations
@@ -15,17 +15,13 @@ WHITESPACE_CLASS = (
     "\\t\\n\\x0B\\f\\r\\x1C\\x1D\\x1E\\x1F\\x20\\x85\\xA0\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
-WHITESPACE_RUN = f"[{WHITESPACE_CLASS}]+"
-EDGE_NON_ALNUM = "^[^\\p{L}\\p{N}]+|[^\\p{L}\\p{N}]+$"
+TOKEN = f"[\\p{{L}}\\p{{N}}][^{WHITESPACE_CLASS}]*[\\p{{L}}\\p{{N}}]"
 EDGE_WHITESPACE = f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
-MIN_TOKEN_CHARS = 2
 
 
 def tokens(text: Column) -> Column:
     """Kept tokens of ``text`` in order (empty array for NULL text)."""
-    parts = F.split(F.coalesce(text, F.lit("")), WHITESPACE_RUN)
-    stripped = F.transform(parts, lambda p: F.regexp_replace(p, EDGE_NON_ALNUM, ""))
-    return F.filter(stripped, lambda t: F.length(t) >= MIN_TOKEN_CHARS)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
 
 
 def strip_whitespace(s: Column) -> Column:

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlens.functions import rules
 
@@ -31,7 +32,6 @@ ALERT_SCORE_BELOW = 40.0
 ALERT_MRR_ABOVE = 500
 
 ALERT_COLUMNS = ["customer_id", "company", "mrr", "score", "momentum"]
-DELIVERY_SCHEMA = "customer_id bigint, payload string, outcome string, http_status int"
 
 
 def alert_candidates(profiles: DataFrame) -> DataFrame:
@@ -70,6 +70,14 @@ def risk_alerts(profiles: DataFrame, active_only: bool = False) -> DataFrame:
     return alert_columns(gated)
 
 
+def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Accounts with an alert in either of two runs: both scores and whether it is new, kept or cleared."""
+    once = lambda alerts, name: alerts.groupBy("customer_id").agg(F.min("score").alias(name))
+    both = once(before, "score_before").join(once(after, "score_after"), "customer_id", "full")
+    change = F.when(F.col("score_before").isNull(), "new").when(F.col("score_after").isNull(), "cleared").otherwise("kept")
+    return both.withColumn("change", change)
+
+
 def payload_json() -> F.Column:
     """JSON object {company, mrr, score, momentum}; NULLs are written as JSON null."""
     body = F.struct("company", "mrr", "score", "momentum")
@@ -132,7 +140,12 @@ def delivery_duplicates(attempts: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def deliver(payloads: DataFrame, sender, max_senders: int = 8, run_id: str | None = None) -> DataFrame:
-    """Send every payload once with ``sender(customer_id, payload, key)``; one log row per alert.
+    """Send every payload once under keys of this run; one log row per alert."""
+    return post(with_delivery_keys(payloads, run_id or uuid.uuid4().hex), sender, max_senders).drop("key")
+
+
+def post(keyed: DataFrame, sender, max_senders: int = 8) -> DataFrame:
+    """Call ``sender(customer_id, payload, key)`` for each row; adds ``outcome`` and ``http_status``.
 
     ``max_senders`` caps the concurrent sending tasks (and so connections to the hook);
     only the alert rows are redistributed for it.
@@ -145,14 +158,7 @@ def deliver(payloads: DataFrame, sender, max_senders: int = 8, run_id: str | Non
                 outcome, status = sender(None if pd.isna(cid) else int(cid), body, key)
                 outcomes.append(outcome)
                 statuses.append(status)
-            yield pd.DataFrame(
-                {
-                    "customer_id": pdf["customer_id"],
-                    "payload": pdf["payload"],
-                    "outcome": outcomes,
-                    "http_status": pd.array(statuses, dtype="Int32"),
-                }
-            )
-
-    keyed = with_delivery_keys(payloads, run_id or uuid.uuid4().hex)
-    return keyed.repartition(max_senders).mapInPandas(send, DELIVERY_SCHEMA)
+            yield pdf.assign(outcome=outcomes, http_status=pd.array(statuses, dtype="Int32"))
+
+    schema = T.StructType([*keyed.schema.fields, T.StructField("outcome", T.StringType()), T.StructField("http_status", T.IntegerType())])
+    return keyed.repartition(max_senders).mapInPandas(send, schema)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import rules
-from churnlens.operators import alerts, customers, quality, reports, sentiment, tickets, usage
+from churnlens.operators import alerts, customers, history, quality, reports, sentiment, tickets, usage
 from churnlens.operators.profiles import SNAPSHOT_COLUMNS, latest_profiles
 from churnlens.operators.profiles import snapshot_alerts as _snapshot_alerts
 from churnlens.operators.profiles import snapshot_risk_matrix as _snapshot_risk_matrix
@@ -251,6 +251,27 @@ def usage_decay_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.usage_decay_by_status(i.subscriptions, usage.distinct_months(i.usage))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return history.cohort_retention(i.customers, i.subscriptions)
+
+
+def churn_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return history.churn_keywords(i.customers, i.subscriptions, i.tickets, i.stop_words)
+
+
+def risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.risk_history(Inputs(spark, data_dir).snapshots)
+
+
+def warning_lead_time(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Days of warning before each cancellation; stores the ticket scores that it replays."""
+    i = Inputs(spark, data_dir)
+    scored = tickets.score_tickets(i.tickets, i.lexicon, "v1").select("customer_id", "ticket_id", "received_at", "sentiment_score")
+    return history.warning_lead_time(i.customers, i.subscriptions, _wh(spark, warehouse).replace(scored, "ticket_scores"))
+
+
 # --------------------------------------------------------------------------- alerts
 
 
@@ -391,9 +412,9 @@ def conversation_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnlens.functions.numeric import finish_mean, mean_aggs
 
     i = Inputs(spark, data_dir)
-    turns = i.conversations.distinct()
-    scored = sentiment.with_score(turns, "text", i.lexicon)
     user = F.col("role") == "user"
+    turns = i.conversations.distinct().withColumn("said", F.when(user, F.col("text")))
+    scored = sentiment.with_score(turns, "said", i.lexicon)
     s = F.when(user, F.col("sentiment_score"))
     agg = scored.groupBy("conv_id").agg(
         F.countDistinct("turn").alias("turns"),
