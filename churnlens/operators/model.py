@@ -70,9 +70,15 @@ def account_features(customers: DataFrame, usage: DataFrame, synced: DataFrame)
     )
 
 
-def churn_model(customers: DataFrame, subscriptions: DataFrame, usage: DataFrame, synced: DataFrame) -> DataFrame:
-    """Fit on labelled, non-held-out accounts; score every account."""
-    data = account_features(customers, usage, synced).join(churn_labels(subscriptions), "customer_id", "left")
+def labelled_features(customers: DataFrame, subscriptions: DataFrame, usage: DataFrame, synced: DataFrame) -> DataFrame:
+    return account_features(customers, usage, synced).join(churn_labels(subscriptions), "customer_id", "left")
+
+
+def churn_model(data: DataFrame) -> DataFrame:
+    """Fit on the labelled, non-held-out accounts of ``data``; score every account.
+
+    Training reads the features many times: pass a stored table of ``labelled_features``.
+    """
     train = data.where(F.col("churned").isNotNull() & (F.col("customer_id") % HOLDOUT_MODULUS != 0)).withColumn(
         "label", F.col("churned").cast("double")
     )

@@ -50,5 +50,8 @@ def snapshot_risk_matrix(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_alerts(snapshots: DataFrame) -> DataFrame:
-    """The alert gate over every distinct snapshot, late arrivals included."""
-    return alert_columns(alert_gate(distinct_snapshots(snapshots)), "as_of")
+    """The alert gate over every distinct snapshot, late arrivals included.
+
+    Copies are identical, so the gate comes first and only alerts are shuffled to drop them.
+    """
+    return alert_columns(distinct_snapshots(alert_gate(snapshots)), "as_of")

@@ -7,7 +7,9 @@ a left-semi style lookup: the accounts' key column is joined, not collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.text import strip_whitespace
@@ -17,7 +19,8 @@ USAGE_COLUMNS = ["customer_id", "log_month", "login_count", "feature_engagement_
 
 
 def _flag_known(facts: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
-    known = customers.select(F.col("customer_id").alias("_k")).distinct().withColumn("_known", F.lit(True))
+    # Account keys are unique. Without a further aggregate, Spark can split an account that holds many facts.
+    known = customers.select(F.col("customer_id").alias("_k"), F.lit(True).alias("_known"))
     joined = facts.join(known, facts[key] == known["_k"], "left").drop("_k")
     return joined.withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
 
@@ -76,25 +79,24 @@ def referential_counts(
     reviews: DataFrame,
 ) -> DataFrame:
     """Per fact table: row_count, null_refs, unknown_refs (reviews refer to tickets)."""
-    parts = []
-    for name, df in facts.items():
-        flagged = _flag_known(df.select("customer_id"), customers)
-        parts.append(_ref_counts(name, flagged, "customer_id"))
-    ticket_ids = tickets.select(F.col("ticket_id").alias("_k")).distinct().withColumn("_known", F.lit(True))
-    rv = reviews.select("ticket_id").join(ticket_ids, F.col("ticket_id") == F.col("_k"), "left").drop("_k")
-    rv = rv.withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
-    parts.append(_ref_counts("ticket_label_reviews", rv, "ticket_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _ref_counts(name: str, flagged: DataFrame, key: str) -> DataFrame:
-    return flagged.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col(key).isNull()).alias("null_refs"),
-        F.count_if(F.col(key).isNotNull() & ~F.col("_known")).alias("unknown_refs"),
+    parts = [_ref_counts(name, df, "customer_id", customers) for name, df in facts.items()]
+    parts.append(_ref_counts("ticket_label_reviews", reviews, "ticket_id", tickets))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _ref_counts(name: str, facts: DataFrame, key: str, referred: DataFrame) -> DataFrame:
+    """Counts of one table. Facts are counted per key first, so a key joins as one row however many it has."""
+    per_key = facts.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    known = referred.select(F.col(key).alias("_k")).distinct()
+    joined = per_key.join(known, F.col(key) == F.col("_k"), "left")
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    return joined.agg(
+        total(F.lit(True)).alias("row_count"),
+        total(F.col(key).isNull()).alias("null_refs"),
+        total(F.col(key).isNotNull() & F.col("_k").isNull()).alias("unknown_refs"),
     ).select(F.lit(name).alias("table_name"), "row_count", "null_refs", "unknown_refs")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import rules
-from churnlens.operators import alerts, customers, history, quality, reports, sentiment, tickets, usage
+from churnlens.operators import alerts, customers, history, model, quality, reports, sentiment, tickets, usage
 from churnlens.operators.profiles import SNAPSHOT_COLUMNS, latest_profiles
 from churnlens.operators.profiles import snapshot_alerts as _snapshot_alerts
 from churnlens.operators.profiles import snapshot_risk_matrix as _snapshot_risk_matrix
@@ -427,11 +427,12 @@ def conversation_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.operators.model import churn_model as fit_and_score
-
+def churn_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Churn probability of every account; stores the features that the model is trained on."""
     i = Inputs(spark, data_dir)
-    return fit_and_score(i.customers, i.subscriptions, i.usage, tickets.synced_tickets(i.tickets, i.lexicon, i.reviews))
+    synced = tickets.synced_tickets(i.tickets, i.lexicon, i.reviews)
+    features = model.labelled_features(i.customers, i.subscriptions, i.usage, synced)
+    return model.churn_model(_wh(spark, warehouse).replace(features, "churn_features"))
 
 
 def retention_nightly(

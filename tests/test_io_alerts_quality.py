@@ -39,6 +39,16 @@ def test_rewrite_in_place_keeps_data_when_transform_fails(spark, data_dir):
     assert _same(csv_io.read_csv(spark, path, SCHEMAS["fact_support_tickets"]), t)
 
 
+def test_csv_readers_skip_a_version_that_was_not_finished(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    csv_io.write_csv(spark.range(3), path)
+    csv_io.write_csv(spark.range(5), path)
+    (tmp_path / "rows" / "version-00000002" / "_SUCCESS").unlink()
+    schema = spark.range(1).schema
+    assert csv_io.read_csv(spark, path, schema).count() == 3
+    assert csv_io.rewrite_in_place(spark, path, schema, lambda df: df.where("id > 0")).count() == 2
+
+
 def test_csv_rewrite_equals_sync(spark, data_dir):
     assert _same(jobs.csv_rewrite_in_place(spark, data_dir), jobs.sync_reviewed_scores(spark, data_dir))
 
