@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import small_side, stored, table, unit_hash
@@ -19,8 +19,8 @@ from churnlens.llm.html_text import extract_pages
 
 #: About so many labelled texts of each language train the text model.
 SAMPLE_TEXTS = 2000
-#: The most frequent declared languages are told apart, if they have at least so many texts.
-LANGUAGES, LEAST_TEXTS = 50, 5
+#: Sequence tables of so many languages are held in memory at once; more take further passes over the texts.
+LANGUAGES_AT_ONCE = 128
 #: Neighbouring sequences overlap, so their evidence counts by this factor.
 TEMPER = 0.3
 #: Weight, in documents, of a parent's mix of languages in that of a host.
@@ -54,19 +54,25 @@ def _grams(column: pa.Array):
         first = last
 
 
-def text_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and the log probability of each sequence code in them, from (``text``, ``label``)."""
-    sizes = labelled.groupBy("label").count().where(F.col("label").isNotNull() & (F.col("count") >= LEAST_TEXTS))
-    sizes = {r["label"]: r["count"] for r in sizes.orderBy(F.desc("count"), "label").limit(LANGUAGES).collect()}
-    languages = sorted(sizes)
-    if not languages:
-        return [], np.zeros((0, _GRAMS), np.float32)
+def declared_languages(labelled: DataFrame) -> dict[str, int]:
+    """Every language in the column ``label`` and its number of rows, by name."""
+    sizes = labelled.where("label IS NOT NULL").groupBy("label").count()
+    return dict(sorted(tuple(r) for r in sizes.collect()))
+
+
+def text_model(labelled: DataFrame, sizes: dict[str, int]) -> tuple[list[str], np.ndarray]:
+    """Languages and the log probability of each sequence code in them, from (``id``, ``text``, ``label``).
+
+    ``sizes`` has the languages to model and their numbers of rows. Those without any sequence are left out.
+    """
+    languages = list(sizes)
     share = F.create_map(*(F.lit(x) for k in languages for x in (k, SAMPLE_TEXTS / sizes[k])))
-    sample = labelled.where(F.col("label").isin(languages)).where(unit_hash(F.col("text"), seed="sample") < share[F.col("label")])
+    sample = labelled.where(F.col("label").isin(languages)).where(unit_hash(F.col("text"), F.col("id"), seed="sample") < share[F.col("label")])
 
     def count(batches):
+        number = {x: k for k, x in enumerate(languages)}
         for batch in batches:
-            labels = np.array([languages.index(x) for x in batch.column(1).to_pylist()])
+            labels = np.array([number[x] for x in batch.column(1).to_pylist()], np.int64)
             total = np.zeros(len(languages) * _GRAMS, np.int64)
             for first, last, code, use, cuts in _grams(batch.column(0)):
                 key = np.repeat(labels[first:last], np.diff(cuts)) * _GRAMS + code
@@ -75,89 +81,128 @@ def text_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
             yield pa.record_batch({"key": pa.array(keys), "n": pa.array(total[keys])})
 
     found = sample.select("text", "label").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full(len(languages) * _GRAMS, 0.5)
-    counts[found["key"].to_numpy()] += found["n"].to_numpy()
+    counts = np.zeros(len(languages) * _GRAMS)
+    counts[found["key"].to_numpy()] = found["n"].to_numpy()
     counts = counts.reshape(len(languages), _GRAMS)
-    return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-
-
-def _given_language(rows: DataFrame, evidence: str, languages: list[str]) -> DataFrame:
-    """For each value of ``evidence``: its log probability in each language, from texts alone."""
-    per = [F.count_if(F.col("by_text") == x) + 0.5 for x in languages]
-    values = rows.where(F.col(evidence).isNotNull()).groupBy(evidence).agg(F.array(*per).alias("n"))
-    values = stored(values, evidence)
-    sums = values.agg(F.count("*"), *(F.sum(F.col("n")[k]) for k in range(len(languages)))).first()
-    return values.select(evidence, F.array(*(F.log(F.col("n")[k] / F.lit(float(sums[k + 1] or 1))) for k in range(len(languages)))).alias(f"{evidence}_says"))
-
-
-def _host_priors(rows: DataFrame, languages: list[str]) -> DataFrame:
-    """Log prior of each language on each host, smoothed through its parent domain."""
-    hosts = rows.groupBy("host", "parent").agg(*(F.count_if(F.col("by_text") == x).alias(f"n{k}") for k, x in enumerate(languages)))
-    hosts = stored(hosts.where("host IS NOT NULL"), "hosts")
-    number = [f"n{k}" for k in range(len(languages))]
-    whole = hosts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in number)).first()
-    top = [(n + 1) / (sum(whole) + len(languages)) for n in whole]
-    smooth = lambda c, above, every: (F.col(c) + SMOOTHING * above) / (every + SMOOTHING)
-    parents = hosts.groupBy("parent").agg(*(F.sum(c).alias(c) for c in number))
-    every = sum((F.col(c) for c in number), F.lit(0))
-    parents = parents.select("parent", F.array(*(smooth(c, F.lit(p), every) for c, p in zip(number, top, strict=True))).alias("above"))
-    return hosts.join(parents, hosts["parent"].eqNullSafe(parents["parent"])).select(
-        "host", F.array(*(F.log(smooth(c, F.col("above")[k], every)) for k, c in enumerate(number))).alias("host_says")
-    )
+    speaks = counts.any(axis=1)
+    counts = counts[speaks] + 0.5
+    return [x for x, y in zip(languages, speaks, strict=True) if y], np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def identify_languages(texts: DataFrame, least: float = 0.5) -> DataFrame:
-    """Identify the language of each row of ``texts``.
+def _score(rows: DataFrame, logs: np.ndarray, last_pass: bool) -> DataFrame:
+    """Append the log probability of each row's text in the languages of ``logs`` to ``text_says``.
 
-    ``texts`` has ``id`` (long), ``text`` and the evidence ``declared``, ``suffix``, ``host`` and ``parent``
-    (strings; null where unknown). Declared languages also label the sample that trains the text model.
-    Returns ``id``, ``language`` (null if none was found), ``confidence`` (its posterior probability),
-    ``text_language`` (by the text alone; null for one or two letters) and ``accepted``: the text has letters
-    and the confidence is at least ``least``. Blank texts, and all texts of a corpus without declared languages, are not accepted.
-    Equal rows get equal results.
+    The last pass gives up the text.
     """
-    texts = texts.withColumn("declared", F.lower(F.trim("declared")))
-    languages, logs = text_model(texts.select("text", F.col("declared").alias("label")))
-    shared = texts.sparkSession.sparkContext.broadcast(np.ascontiguousarray(logs))
+    shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(logs))
 
     def score(batches):
         logs = shared.value
         for batch in batches:
-            for first, last, code, use, cuts in _grams(batch.column(1)):
+            for first, last, code, use, cuts in _grams(batch.column("text")):
+                part = batch.slice(first, last - first)
                 begins = np.concatenate([[0], np.cumsum(use)])[cuts]
                 code = code[use]
-                rows = np.empty((last - first, len(logs)))
+                says = np.empty((last - first, len(logs)))
                 for k in range(len(logs)):
-                    rows[:, k] = np.diff(np.concatenate([[0.0], np.cumsum(logs[k][code], dtype=np.float64)])[begins])
-                letters = [bool(x) for x in pa.compute.match_substring_regex(batch.column(1)[first:last].fill_null(""), r"\pL").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], pa.array(list(rows), pa.list_(pa.float64())), pa.array(np.diff(begins) > 0), pa.array(letters, pa.bool_())]
-                    + [batch.column(k)[first:last] for k in range(2, 6)],
-                    ["id", "text_says", "speaks", "letters", "declared", "suffix", "host", "parent"],
-                )
+                    says[:, k] = np.diff(np.concatenate([[0.0], np.cumsum(logs[k][code], dtype=np.float64)])[begins])
+                says = np.hstack([part.column("text_says").flatten().to_numpy().reshape(last - first, -1), says])
+                text = part.column("text")
+                out = {name: part.column(name) for name in part.schema.names}
+                out["text_says"] = pa.array(list(says), pa.list_(pa.float64()))
+                out["speaks"] = pa.array(np.diff(begins) > 0)
+                out["letters"] = pa.compute.match_substring_regex(text.fill_null(""), r"\pL")
+                out["text"] = pa.nulls(len(text), text.type) if last_pass else text
+                yield pa.record_batch(out)
 
-    rows = texts.select("id", "text", "declared", "suffix", "host", "parent").mapInArrow(
-        score, "id long, text_says array<double>, speaks boolean, letters boolean, declared string, suffix string, host string, parent string"
-    )
-    names = F.array(*map(F.lit, languages)) if languages else F.array().cast("array<string>")
-    best = lambda c, known: F.when(known, F.try_element_at(names, F.array_position(c, F.array_max(c)).cast("int")))
+    return rows.mapInArrow(score, rows.schema)
+
+
+def _language_counts(rows: DataFrame, evidence: str, languages: int) -> tuple[DataFrame, int, np.ndarray]:
+    """How often texts of each language, judged by the text alone, come with each value of ``evidence``.
+
+    Returns the values with their counts (language number ``k``, ``n``), the number of values, and the counts of all values together.
+    """
+    found = rows.where(F.col(evidence).isNotNull()).groupBy(evidence, "by_text").agg(F.count("*").alias("n"))
+    pair = F.when(F.col("by_text").isNotNull(), F.struct(F.col("by_text").alias("k"), "n"))
+    values = stored(found.groupBy(evidence).agg(F.collect_list(pair).alias(f"{evidence}_counts")), evidence)
+    total = np.zeros(languages)
+    for k, n in values.select(F.inline(f"{evidence}_counts")).groupBy("k").agg(F.sum("n")).collect():
+        total[k] = n
+    return values, values.count(), total
+
+
+def _matrix(counts: pa.Array, languages: int) -> np.ndarray:
+    """Lists of (language number, count) as rows of a matrix."""
+    out = np.zeros((len(counts), languages))
+    number, n = counts.flatten().flatten()
+    out[np.repeat(np.arange(len(counts)), pa.compute.list_value_length(counts).fill_null(0).to_numpy()), number.to_numpy()] = n.to_numpy()
+    return out
+
+
+def identify_languages(texts: DataFrame, least: float = 0.5) -> DataFrame:
+    """Identify the language of each row of ``texts``.
+
+    ``texts`` has ``id`` (long), ``text`` and the evidence ``declared``, ``suffix``, ``host`` and ``parent``
+    (strings; null where unknown). Declared languages also label the sample that trains the text model; every one is told apart.
+    Returns ``id``, ``language`` (null if none was found), ``confidence`` (its posterior probability),
+    ``text_language`` (by the text alone; null for one or two letters) and ``accepted``: the text has letters
+    and the confidence is at least ``least``. Blank texts, and all texts of a corpus without declared languages, are not accepted.
+    Equal rows get equal results.
+    """
+    declared = F.lower(F.trim("declared"))
+    texts = texts.withColumn("declared", F.when(declared != "", declared))
+    texts = texts.withColumn("parent", F.when(F.col("host").isNotNull(), F.coalesce("parent", F.lit(""))))
+    labelled = texts.select("id", "text", F.col("declared").alias("label"))
+    sizes = list(declared_languages(labelled).items())
+    models = [text_model(labelled, dict(sizes[k : k + LANGUAGES_AT_ONCE])) for k in range(0, len(sizes), LANGUAGES_AT_ONCE)]
+    models = [(names, logs) for names, logs in models if names]
+    languages = [x for names, _ in models for x in names]
     if not languages:
         none = F.lit(None).cast("string")
-        return rows.select("id", none.alias("language"), F.lit(0.0).alias("confidence"), none.alias("text_language"), F.lit(False).alias("accepted"))
-    rows = stored(rows.withColumn("by_text", best(F.col("text_says"), F.col("speaks"))), "text_scores")
-
-    fused: Column = F.transform("text_says", lambda x: x * TEMPER)
-    for evidence, says in (("declared", _given_language), ("suffix", _given_language), ("host", None)):
-        known = says(rows, evidence, languages) if says else _host_priors(rows, languages)
-        rows = rows.join(small_side(stored(known, f"{evidence}_says")), evidence, "left")
-        fused = F.zip_with(fused, F.coalesce(f"{evidence}_says", F.array_repeat(F.lit(0.0), len(languages))), lambda a, b: a + b)
-    rows = rows.withColumn("fused", fused)
-    confidence = 1 / F.aggregate("fused", F.lit(0.0), lambda s, x: s + F.exp(x - F.array_max("fused")))
-    confidence = F.when(F.col("letters"), confidence).otherwise(0.0)
-    return rows.select(
-        "id", best(F.col("fused"), F.col("letters")).alias("language"), confidence.alias("confidence"), F.col("by_text").alias("text_language"),
-        (confidence >= least).alias("accepted"),
+        return texts.select("id", none.alias("language"), F.lit(0.0).alias("confidence"), none.alias("text_language"), F.lit(False).alias("accepted"))
+
+    unknown = F.lit(None).cast("boolean")
+    rows = texts.select(
+        "id", "text", "declared", "suffix", "host", "parent", F.array().cast("array<double>").alias("text_says"), unknown.alias("speaks"), unknown.alias("letters")
     )
+    for k, (_, logs) in enumerate(models):
+        rows = _score(rows, logs, k == len(models) - 1)
+        if k < len(models) - 1:
+            rows = stored(rows, "some_scores")
+    by_text = F.when(F.col("speaks"), F.array_position("text_says", F.array_max("text_says")).cast("int") - 1)
+    rows = stored(rows.drop("text").withColumn("by_text", by_text), "text_scores")
+
+    values, totals = {}, {}
+    for evidence in ("declared", "suffix", "host", "parent"):
+        known, values[evidence], totals[evidence] = _language_counts(rows, evidence, len(languages))
+        rows = rows.join(small_side(known), evidence, "left")
+    whole = (totals["host"] + 1) / (totals["host"].sum() + len(languages))
+
+    def fuse(batches):
+        names = np.array([*languages, None], object)
+        smooth = lambda counts, above: (counts + SMOOTHING * above) / (counts.sum(axis=1, keepdims=True) + SMOOTHING)
+        for batch in batches:
+            step = max(1, 1_000_000 // len(languages))
+            for part in (batch.slice(k, step) for k in range(0, batch.num_rows, step)):
+                given = lambda evidence: part.column(evidence).is_valid().to_numpy(zero_copy_only=False)[:, None]
+                counts = lambda evidence: _matrix(part.column(f"{evidence}_counts"), len(languages))
+                fused = TEMPER * part.column("text_says").flatten().to_numpy().reshape(part.num_rows, -1)
+                for evidence in ("declared", "suffix"):
+                    if given(evidence).any():
+                        fused += given(evidence) * np.log((counts(evidence) + 0.5) / (totals[evidence] + 0.5 * values[evidence]))
+                fused += given("host") * np.log(smooth(counts("host"), smooth(counts("parent"), whole)))
+                letters = part.column("letters").to_numpy(zero_copy_only=False).astype(bool)
+                confidence = np.where(letters, 1 / np.exp(fused - fused.max(axis=1, keepdims=True)).sum(axis=1), 0.0)
+                yield pa.record_batch(
+                    {
+                        "id": part.column("id"), "language": pa.array(names[np.where(letters, fused.argmax(axis=1), -1)], pa.string()),
+                        "confidence": pa.array(confidence), "text_language": pa.array(names[part.column("by_text").fill_null(-1).to_numpy()], pa.string()),
+                        "accepted": pa.array(confidence >= least),
+                    }
+                )
+
+    return rows.mapInArrow(fuse, "id long, language string, confidence double, text_language string, accepted boolean")
 
 
 def identify_documents(docs: DataFrame) -> DataFrame:

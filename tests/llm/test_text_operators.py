@@ -166,3 +166,17 @@ def test_languages_of_held_out_texts(documents):
     assert all(got[i]["language"] == x and got[i]["accepted"] for i, x in enumerate(langs))
     assert not got[200]["accepted"] and got[201]["language"] is None
     assert not any(r["accepted"] for r in language_id.identify_documents(documents(ODD, lang=[None] * 10, source=[None] * 10)).collect())
+
+
+@pytest.mark.parametrize("at_once", [128, 25])
+def test_every_declared_language_is_told_apart(documents, monkeypatch, at_once):
+    monkeypatch.setattr(language_id, "LANGUAGES_AT_ONCE", at_once)
+    random.seed(6)
+    # Sixty made-up languages, each with words of its own; the last one has a single labelled text.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    vocabulary = {f"l{k:02}": ["".join(random.choices(letters, k=6)) for _ in range(8)] for k in range(60)}
+    langs = [x for x in vocabulary for _ in range(8)]
+    texts = [" ".join(random.choices(vocabulary[x], k=30)) for x in langs]
+    declared = [x if i % 8 < (1 if x == "l59" else 6) else None for i, x in enumerate(langs)]
+    got = rows(language_id.identify_documents(documents(texts, lang=declared, source=["s"] * len(langs))))
+    assert [got[i]["language"] for i in range(len(langs))] == langs and all(r["accepted"] for r in got.values())
