@@ -147,7 +147,8 @@ def identify_languages(texts: DataFrame, least: float = 0.5) -> DataFrame:
     (strings; null where unknown). Declared languages also label the sample that trains the text model; every one is told apart.
     Returns ``id``, ``language`` (null if none was found), ``confidence`` (its posterior probability),
     ``text_language`` (by the text alone; null for one or two letters) and ``accepted``: the text has letters
-    and the confidence is at least ``least``. Blank texts, and all texts of a corpus without declared languages, are not accepted.
+    and the confidence is at least ``least``. ``accepted`` is null where a text with letters could not be judged: it is too short
+    for a clear answer, or no text of the corpus declares a language. Texts without letters are never accepted.
     Equal rows get equal results.
     """
     declared = F.lower(F.trim("declared"))
@@ -160,7 +161,8 @@ def identify_languages(texts: DataFrame, least: float = 0.5) -> DataFrame:
     languages = [x for names, _ in models for x in names]
     if not languages:
         none = F.lit(None).cast("string")
-        return texts.select("id", none.alias("language"), F.lit(0.0).alias("confidence"), none.alias("text_language"), F.lit(False).alias("accepted"))
+        accepted = F.when(F.col("text").rlike(r"\pL"), F.lit(None)).otherwise(F.lit(False))
+        return texts.select("id", none.alias("language"), F.lit(0.0).alias("confidence"), none.alias("text_language"), accepted.alias("accepted"))
 
     unknown = F.lit(None).cast("boolean")
     rows = texts.select(
@@ -193,12 +195,13 @@ def identify_languages(texts: DataFrame, least: float = 0.5) -> DataFrame:
                         fused += given(evidence) * np.log((counts(evidence) + 0.5) / (totals[evidence] + 0.5 * values[evidence]))
                 fused += given("host") * np.log(smooth(counts("host"), smooth(counts("parent"), whole)))
                 letters = part.column("letters").to_numpy(zero_copy_only=False).astype(bool)
+                speaks = part.column("speaks").to_numpy(zero_copy_only=False).astype(bool)
                 confidence = np.where(letters, 1 / np.exp(fused - fused.max(axis=1, keepdims=True)).sum(axis=1), 0.0)
                 yield pa.record_batch(
                     {
                         "id": part.column("id"), "language": pa.array(names[np.where(letters, fused.argmax(axis=1), -1)], pa.string()),
                         "confidence": pa.array(confidence), "text_language": pa.array(names[part.column("by_text").fill_null(-1).to_numpy()], pa.string()),
-                        "accepted": pa.array(confidence >= least),
+                        "accepted": pa.array(confidence >= least, mask=letters & ~speaks & (confidence < least)),
                     }
                 )
 

@@ -25,7 +25,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or without a clear language."""
+    """Drop documents without letters or without a clear language; keep those that could not be judged."""
     return _without(docs, identify_documents(docs).where("NOT accepted"))
 
 

@@ -57,3 +57,15 @@ def test_pipeline_over_odd_documents(spark, odd_dir):
         assert kept.join(docs, "doc_id", "left_anti").count() == 0
         docs = kept
     assert corpus_pipeline.encode(spark, docs, odd_dir).count() == docs.count() > 700
+
+
+def test_documents_of_unknown_language_stay(spark, documents):
+    texts = ["some words to keep", "a", "123 456", "", None]
+    kept = corpus_pipeline.keep_identified(spark, documents(texts, lang=[None] * 5, source=["s"] * 5), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
+
+
+def test_texts_too_short_to_judge_stay(spark, documents):
+    texts = ["the thing with that", "der schöne und nicht", "ab", "12"]
+    kept = corpus_pipeline.keep_identified(spark, documents(texts, lang=["en", "de", None, None], source=[None] * 4), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2]
