@@ -4,8 +4,8 @@ The standard library's parser streams over a page once. Its events become lines,
 of text, with the number of tags in the line and the region (the article, or else the outermost
 container) that holds it. Parts that are marked as navigation, notices, adverts, comments and the
 like carry no lines. The text-to-tag ratios are smoothed within each region by a Gaussian, lines are
-split into two clusters by a threshold, and the regions that reach the upper one are the content.
-They are returned whole, short lines included.
+split into two clusters of their logarithms by a threshold, and the regions that reach the upper one are
+the content, as are all articles. They are returned whole, short lines included.
 """
 
 from __future__ import annotations
@@ -40,6 +40,10 @@ _SPLIT = re.compile(r"[^a-z0-9]+|(?<=[a-z])(?=[0-9])")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 #: Width of the Gaussian, in lines.
 SMOOTHING = 1.0
+#: From this many characters a tag on, a line is plain text, and a longer one says no more.
+PARAGRAPH = 80
+#: Lines whose clusters differ by less than this factor are all of one kind.
+APART = 3
 
 
 class _Lines(HTMLParser):
@@ -106,7 +110,7 @@ def _smooth(values: np.ndarray) -> np.ndarray:
 
 
 def _threshold(values: np.ndarray) -> float:
-    """Midpoint of two clusters, found by moving their centres from the extremes."""
+    """Midpoint of two clusters of logarithms, found by moving their centres from the extremes; the lowest value if they are one."""
     low, high = values.min(), values.max()
     for _ in range(20):
         middle = (low + high) / 2
@@ -117,7 +121,7 @@ def _threshold(values: np.ndarray) -> float:
         if new == (low, high):
             break
         low, high = new
-    return (low + high) / 2
+    return (low + high) / 2 if high - low >= np.log(APART) else values.min()
 
 
 def main_text(html: str | None) -> str:
@@ -134,12 +138,13 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     region = np.array([x[2] for x in lines])
-    ratio = np.array([len(x[0]) / max(x[1], 1) for x in lines])
+    ratio = np.array([min(len(x[0]) / max(x[1], 1), PARAGRAPH) for x in lines])
     for r in np.unique(region):
         ratio[region == r] = _smooth(ratio[region == r])
+    ratio = np.log(ratio)
     reached = {(lines[k][3], lines[k][2]) for k in np.flatnonzero(ratio >= _threshold(ratio))}
-    if any(article for article, _ in reached):
-        reached = {x for x in reached if x[0]}
+    articles = {(x[3], x[2]) for x in lines if x[3]}
+    reached = articles if reached & articles else reached | articles
     return "\n\n".join(x[0] for x in lines if (x[3], x[2]) in reached)
 
 

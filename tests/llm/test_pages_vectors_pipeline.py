@@ -25,6 +25,14 @@ def test_main_text_of_odd_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("tag", ["article", "section", "div"])
+@pytest.mark.parametrize("menu", ["", "<div><a href=/>Home</a><br><a href=/b>B</a></div>"])
+def test_all_regions_of_main_text_stay(tag, menu):
+    blocks = ["An ordinary paragraph of some length, as most are. " * 2, "word " * 2000, "A short remark, but still a sentence."]
+    page = menu + "".join(f"<{tag}><p>{x}</p><p>{x}</p></{tag}>" for x in blocks)
+    assert main_text(page).split("\n\n") == [x.strip() for x in blocks for _ in range(2)]
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", PAGE, 5), (1, "u", PAGE, 5), (2, None, None, None)]
     got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
