@@ -2,39 +2,41 @@
 
 Documents with equal texts form a group and stay together. Groups are vectors (bytes, tokens,
 rows) as shares of the whole; the largest are placed first, each in the shard where the dot
-product with what the shard has left is highest. Groups are spread over packing tasks by hash, and
-every task fills its part of all shards evenly, so tasks need not know of each other. Only a group
-larger than a task's part of a shard is split.
+product with what the shard has left is highest. Groups larger than a packing task's part of a shard
+are few and placed before all others. The rest is spread over the tasks by hash, and every task fills its
+part of what the shards have left, so tasks need not know of each other. Only a group larger than a whole
+shard is split.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import WORD, buckets_for, stored, table
+from churnlens.llm.common import WORD, buckets_for, small_side, stored, table
 
 _SIZES = ["size", "tokens", "rows"]
 
 
-def place_groups(sizes: np.ndarray, shards: int, turn: int = 0) -> np.ndarray:
-    """The shard of each group. ``sizes``: one row per group, one column per quantity to balance.
+def place_groups(sizes: np.ndarray, total: np.ndarray, room: np.ndarray, turn: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The shard of each group, and the room that is left.
 
-    ``turn`` says which shard wins ties, so that separate calls don't favour the same one.
+    ``sizes`` has one row per group, one column per quantity to balance; ``total`` is what the shards hold together
+    and ``room`` each shard's share of it. ``turn`` says which shard wins ties, so that separate calls don't favour the same one.
     """
-    total = sizes.sum(axis=0, dtype=float)
     share = sizes / np.where(total > 0, total, 1)
-    left = np.full((shards, sizes.shape[1]), 1 / shards)
+    left = room.copy()
     taken = np.zeros(len(sizes), np.int32)
-    order = np.argsort(-share.max(axis=1), kind="stable")
-    ring = (np.arange(shards) + turn) % shards
+    order = np.argsort(-share.max(axis=1), kind="stable") if len(sizes) else np.zeros(0, int)
+    ring = (np.arange(len(room)) + turn) % len(room)
     for k in order.tolist():
         best = ring[np.argmax(left[ring] @ share[k])]
         left[best] -= share[k]
         taken[k] = best
-    return taken
+    return taken, left
 
 
 def shard_documents(docs: DataFrame, shards: int, rows_per_task: int = 100_000) -> DataFrame:
@@ -56,21 +58,36 @@ def shard_documents(docs: DataFrame, shards: int, rows_per_task: int = 100_000)
     total = rows.agg(*(F.sum(c).alias(c) for c in _SIZES)).first()
     tasks = buckets_for(total["rows"] or 0, rows_per_task)
     part = {c: max(1.0, (total[c] or 0) / (tasks * shards)) for c in _SIZES}
-    pieces = F.ceil(F.greatest(*(F.sum(c) / F.lit(part[c]) for c in _SIZES))).alias("pieces")
-    large = stored(rows.groupBy("same").agg(pieces, F.count("*").alias("k")).where("pieces > 1 AND k > 1").drop("k"), "large_groups")
+    parts = F.greatest(*(F.sum(c) / F.lit(part[c]) for c in _SIZES))
+    large = stored(rows.groupBy("same").agg(parts.alias("parts"), *(F.sum(c).alias(c) for c in _SIZES)).where("parts > 1"), "large_groups")
+    split = (F.col("parts") > tasks) & (F.col("rows") > 1)
+
+    # At most 3 * tasks * shards groups exceed a task's part in one of the three quantities.
+    whole = large.where(~split).select("same", *_SIZES).toPandas().sort_values("same")
+    room = np.full((shards, len(_SIZES)), 1 / shards)
+    whole["placed"], room = place_groups(whole[_SIZES].to_numpy(float), np.array([total[c] or 0 for c in _SIZES], float), room)
+    room = np.maximum(room, 1e-12)
+    room /= room.sum(axis=0)
+    placed = rows.sparkSession.createDataFrame(pa.Table.from_pandas(whole[["same", "placed"]], preserve_index=False))
+    known = stored(placed.withColumn("pieces", F.lit(1).cast("long")).unionByName(
+        large.where(split).select("same", F.lit(None).cast("int").alias("placed"), F.ceil("parts").alias("pieces"))
+    ), "known_groups")
     piece = F.pmod(F.xxhash64("doc_id"), F.coalesce("pieces", F.lit(1)))
-    rows = rows.join(large, "same", "left").withColumn("same", F.xxhash64("same", piece))
+    rows = rows.join(small_side(known), "same", "left").withColumn("same", F.xxhash64("same", piece))
+    # Rows that have their shard already are only numbered, by any task.
+    task = F.pmod(F.when(F.col("placed").isNull(), F.col("same")).otherwise(F.xxhash64("doc_id")), F.lit(tasks)).cast("int")
 
     def pack(key, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["same", "doc_id", "size"], kind="stable")
-        groups = frame.groupby("same", sort=False)[_SIZES].sum()
-        shard = pd.Series(place_groups(groups.to_numpy(float), shards, key[0]), index=groups.index)
-        frame["shard"] = shard.loc[frame["same"]].to_numpy()
+        groups = frame[frame["placed"] < 0].groupby("same", sort=False)[_SIZES].sum()
+        sizes = groups.to_numpy(float)
+        shard = pd.Series(place_groups(sizes, sizes.sum(axis=0), room, key[0])[0], index=groups.index)
+        frame["shard"] = np.where(frame["placed"] < 0, shard.reindex(frame["same"], fill_value=0).to_numpy(), frame["placed"])
         frame["at"] = frame.groupby("shard").cumcount()
         return frame[["task", "doc_id", "size", "text_crc32", "tokens", "shard", "at"]]
 
     packed = stored(
-        rows.select(F.pmod("same", F.lit(tasks)).cast("int").alias("task"), "same", "doc_id", "text_crc32", *_SIZES)
+        rows.select(task.alias("task"), "same", "doc_id", "text_crc32", F.coalesce("placed", F.lit(-1)).alias("placed"), *_SIZES)
         .groupBy("task").applyInPandas(pack, "task int, doc_id long, size long, text_crc32 long, tokens long, shard int, at long"),
         "packed",
     )

@@ -87,6 +87,21 @@ def test_shards_are_level_and_groups_stay_together(documents):
     assert len({got[i]["shard"] for i, t in enumerate(texts) if t == texts[2]}) == 1
 
 
+def test_only_groups_larger_than_a_shard_are_split(documents):
+    random.seed(7)
+    texts = [f"{i} " * random.randint(1, 60) for i in range(3000)]
+    texts += ["equal words " * 8] * 300 + ["more of them " * 8] * 200 + ["too many for one " * 8] * 2500
+    got = rows(sharding.shard_documents(documents(texts), 4, rows_per_task=500))
+    sizes, shards, slots = Counter(), {}, {}
+    for i, r in got.items():
+        sizes[r["shard"]] += r["size"]
+        shards.setdefault(texts[i], set()).add(r["shard"])
+        slots.setdefault(r["shard"], []).append(r["slot"])
+    assert len(got) == len(texts) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert [x for x, y in shards.items() if len(y) > 1] == ["too many for one " * 8]
+    assert max(sizes.values()) < 1.05 * min(sizes.values())
+
+
 def test_mixture_meets_targets_and_repeats(documents):
     random.seed(2)
     sources = [random.choice(["a", "a", "a", "a", "b", "c", None]) for _ in range(900)]
