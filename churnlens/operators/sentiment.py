@@ -4,23 +4,23 @@ The scorer follows the heuristics of Hutto and Gilbert (ICWSM 2014): per-token l
 valences, emphasis for all-caps words, boosters/dampeners/negators up to three tokens back,
 contrast around ``but``, punctuation emphasis, and the ``s / sqrt(s^2 + 15)`` normalisation.
 
-Execution plan. Tokens of each distinct text are exploded and joined to the lexicon, and
-only the hits are regrouped per text; context rules and the sum are array higher-order
-functions over these hits. The plan is the same for a lexicon of any size: it is never read
-by the driver, and Spark broadcasts it only if its size allows.
+Execution plan. A text is known by a numeric key, and its tokens travel under that key alone, so
+the bytes moved grow in line with the length of the text. Tokens of each distinct text are exploded
+and joined to the lexicon, and only the hits are regrouped, in segments of a few thousand tokens.
+Neighbouring segments share the hits of three tokens, as far as a context rule looks back; so a
+text of any length is scored in small arrays, and as if it were one. The plan is the same for a
+lexicon of any size: it is never read by the driver, and Spark broadcasts it only if its size allows.
 
 Context rules look at the kinds of the 1-3 previous tokens. They are read from shifted
-copies of the kinds array, so every lambda is element-local and the cost stays linear in
-the number of tokens, also for 20,000-word documents.
+copies of the hits array, so every lambda is element-local and the cost stays linear.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnlens.functions.numeric import round_half_away
 from churnlens.functions.text import count_char, tokens
@@ -37,6 +37,9 @@ SCORE_DIGITS = 4
 
 WORD, BOOSTER, DAMPENER, NEGATOR = "word", "booster", "dampener", "negator"
 
+#: Tokens in a segment of a text, and tokens before it that its context rules may need.
+SEGMENT, LOOK_BACK = 4096, len(DEGREE_STEP)
+
 
 @dataclass(frozen=True)
 class LexiconPreset:
@@ -69,18 +72,10 @@ PRESETS = {p.name: p for p in (PRESET_V1, PRESET_V2)}
 
 def lexicon_override(lexicon: DataFrame, preset: LexiconPreset) -> DataFrame:
     """Upsert ``preset`` into ``lexicon`` (token, valence, kind): the override wins."""
-    spark = lexicon.sparkSession
-    schema = T.StructType(
-        [T.StructField("token", T.StringType()), T.StructField("o_valence", T.DoubleType())]
-    )
-    overrides = spark.createDataFrame(list(preset.overrides), schema)
-    merged = lexicon.join(overrides, "token", "full")
-    overridden = F.col("o_valence").isNotNull()
-    return merged.select(
-        "token",
-        F.when(overridden, F.col("o_valence")).otherwise(F.col("valence")).alias("valence"),
-        F.when(overridden, F.lit(WORD)).otherwise(F.col("kind")).alias("kind"),
-    )
+    entries = [F.struct(F.lit(t).alias("token"), F.lit(v).alias("valence"), F.lit(WORD).alias("kind")) for t, v in preset.overrides]
+    overrides = lexicon.sparkSession.range(1).select(F.inline(F.array(*entries)))
+    replaced = F.coalesce(F.col("token").isin([t for t, _ in preset.overrides]), F.lit(False))
+    return lexicon.select("token", "valence", "kind").where(~replaced).unionByName(overrides)
 
 
 def lexicon_presets(lexicon: DataFrame, presets=(PRESET_V1, PRESET_V2)) -> DataFrame:
@@ -138,15 +133,16 @@ HIT_TYPE = (
 )
 
 
-def annotate(df: DataFrame, hits: str, has_lower: str, but_at: str) -> DataFrame:
-    """Add ``_ann``: per word token struct(pos, token, valence, contrast).
+def annotate(df: DataFrame, hits: str, first: str, has_lower: str, but_at: str) -> DataFrame:
+    """Add ``_ann``: per word token of a segment struct(pos, token, valence, contrast).
 
-    ``hits`` is the sparse, position-ordered array of lexicon hits of a text,
+    ``hits`` is the sparse, position-ordered array of the segment's lexicon hits,
     struct(pos, tok, ent(kind, valence)); tokens outside the lexicon never change a
-    valence, so they are left out. ``valence`` is after capitals, boosters, dampeners and
-    negations; ``contrast`` is the factor from the first ``but`` (``but_at`` is its
-    1-based token position, 0 without one). Each intermediate array is its own projection,
-    so Catalyst evaluates it once per row instead of inlining it into every use.
+    valence, so they are left out. Hits before position ``first`` only give context.
+    ``valence`` is after capitals, boosters, dampeners and negations; ``contrast`` is the
+    factor from the text's first ``but`` (``but_at`` is its 1-based token position, 0
+    without one). Each intermediate array is its own projection, so Catalyst evaluates it
+    once per row instead of inlining it into every use.
     """
     h = F.col(hits)
     n = F.size(h)
@@ -157,6 +153,7 @@ def annotate(df: DataFrame, hits: str, has_lower: str, but_at: str) -> DataFrame
             _shift(h, 1, HIT_TYPE).alias("p1"),
             _shift(h, 2, HIT_TYPE).alias("p2"),
             _shift(h, 3, HIT_TYPE).alias("p3"),
+            F.array_repeat(F.col(first), n).alias("first"),
             F.array_repeat(F.col(has_lower), n).alias("lower_any"),
             F.array_repeat(F.col(but_at), n).alias("but_at"),
         ),
@@ -192,109 +189,103 @@ def annotate(df: DataFrame, hits: str, has_lower: str, but_at: str) -> DataFrame
         )
 
     def is_word(z: Column) -> Column:
-        return (z["cur"]["ent"]["kind"] == WORD) & z["cur"]["ent"]["valence"].isNotNull()
+        own = z["cur"]["pos"] >= z["first"]
+        return own & (z["cur"]["ent"]["kind"] == WORD) & z["cur"]["ent"]["valence"].isNotNull()
 
     df = df.withColumn("_ann", F.transform(F.filter("_zip", is_word), one))
-    return df.drop("_zip", hits, has_lower, but_at)
+    return df.drop("_zip", hits)
 
 
-def with_compound(df: DataFrame, text_col: str, out: str) -> DataFrame:
-    """Add ``out``, the normalised compound score in [-1, 1] at four decimals, from ``_ann``.
-
-    No hits (or NULL text) give 0.0. The raw sum, the emphasised sum and the normalised
-    value are separate projections so each is evaluated once per row.
-    """
-    text = F.col(text_col)
-    df = df.withColumn(
-        "_s",
-        F.aggregate(
-            "_ann",
-            F.lit(0.0),
-            lambda acc, a: acc + F.coalesce(a["valence"] * a["contrast"], F.lit(0.0)),
-        ),
-    )
-    excl = F.least(count_char(text, "!"), F.lit(EXCLAMATION_MAX)) * EXCLAMATION_STEP
+def _emphasis(text: Column) -> Column:
+    """How far exclamation and question marks move a text's sum away from zero."""
     q = count_char(text, "?")
-    quest = (
-        F.when(q > 3, F.lit(QUESTION_MANY))
-        .when(q > 1, q * QUESTION_STEP)
-        .otherwise(F.lit(0.0))
-    )
-    s = F.col("_s")
-    df = df.withColumn("_s2", F.when(s > 0, s + (excl + quest)).when(s < 0, s - (excl + quest)).otherwise(s))
-    s2 = F.col("_s2")
-    df = df.withColumn("_norm", s2 / F.sqrt(s2 * s2 + NORMALIZATION_ALPHA))
-    # The score leaves a one-element generator: predicate pushdown cannot move a filter
-    # on a generator's output below it, so a later filter on the score (or on a label
-    # derived from it) stops here instead of inlining the whole scorer, whose arrays each
-    # expression references several times, into the filter condition.
-    score = round_half_away(F.col("_norm"), SCORE_DIGITS)
-    df = df.select("*", F.explode_outer(F.array(score)).alias(out))
-    return df.drop("_s", "_s2", "_norm")
-
-
-# ---------------------------------------------------------------------------------------
-# Lexicon access
+    quest = F.when(q > 3, F.lit(QUESTION_MANY)).when(q > 1, q * QUESTION_STEP).otherwise(F.lit(0.0))
+    return F.least(count_char(text, "!"), F.lit(EXCLAMATION_MAX)) * EXCLAMATION_STEP + quest
 
 
 def _entry_struct(kind: Column, valence: Column) -> Column:
     return F.struct(kind.alias("kind"), valence.cast("double").alias("valence"))
 
 
-def _text_features(df: DataFrame, text_col: str) -> DataFrame:
-    """Tokens, lower-cased tokens and the text-level flags the rules need."""
-    df = df.withColumn("_toks", tokens(F.col(text_col)))
-    df = df.withColumn("_ltoks", F.transform("_toks", lambda t: F.lower(t)))
-    df = df.withColumn("_has_lower", F.exists("_toks", lambda t: t.rlike("\\p{Ll}")))
-    return df.withColumn("_but_at", F.array_position("_ltoks", "but"))
+# ---------------------------------------------------------------------------------------
+# Distinct texts
 
+KEY = ["_text_a", "_text_b"]
+_FEATURES = ["_emphasis", "_has_lower", "_but_at"]
 
-def with_annotation(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
-    """Add ``_ann`` (see ``annotate``) for ``text_col``, whatever the size of the lexicon.
 
-    Only distinct texts are tokenised and joined; hot texts collapse in the map-side
-    distinct. Each regrouped text holds only its own lexicon hits.
+def with_text_key(df: DataFrame, text_col: str) -> DataFrame:
+    """Add the numeric key of ``text_col``: two independent 64-bit hashes."""
+    text = F.col(text_col)
+    return df.withColumns(dict(zip(KEY, (F.xxhash64(text), F.xxhash64(F.lit("text"), text)))))
+
+
+def annotated_segments(keyed: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
+    """``_ann`` (see ``annotate``) of each ``_segment`` of the distinct texts in ``keyed``.
+
+    ``keyed`` comes from :func:`with_text_key`. Copies of a text collapse before they are
+    shuffled. Segments without lexicon hits are left out, and so are texts without any.
     """
-    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    exploded = texts.select("_text", F.posexplode(tokens(F.col("_text"))).alias("pos", "tok"))
-    lex = lexicon.select(
-        F.col("token").alias("_lt"), _entry_struct(F.col("kind"), F.col("valence")).alias("ent")
-    )
-    found = exploded.join(lex, F.lower(F.col("tok")) == F.col("_lt"))
-    per_text = found.groupBy("_text").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("pos").cast("int").alias("pos"), "tok", "ent"))).alias("_hits")
-    )
-    annotated = _text_features(texts.join(per_text, "_text", "left"), "_text").drop("_toks", "_ltoks")
-    annotated = annotated.withColumn(
-        "_hits", F.coalesce(F.col("_hits"), F.array().cast(f"array<{HIT_TYPE}>"))
+    text = F.col("_text")
+    texts = keyed.select(*KEY, F.col(text_col).alias("_text")).where(text.isNotNull()).dropDuplicates(KEY)
+    texts = texts.withColumn("_tokens", tokens(text))
+    lowered = F.transform("_tokens", lambda t: F.lower(t))
+    texts = texts.select(
+        *KEY,
+        "_tokens",
+        _emphasis(text).alias("_emphasis"),
+        F.exists("_tokens", lambda t: t.rlike("\\p{Ll}")).alias("_has_lower"),
+        F.when(F.lower(text).contains("but"), F.array_position(lowered, "but")).otherwise(0).alias("_but_at"),
     )
-    annotated = annotate(annotated, "_hits", "_has_lower", "_but_at")
-    out = df.join(annotated, df[text_col].eqNullSafe(annotated["_text"]), "left").drop("_text")
-    empty = F.array().cast(annotated.schema["_ann"].dataType)
-    return out.withColumn("_ann", F.coalesce(F.col("_ann"), empty))
+    exploded = texts.select(*KEY, *_FEATURES, F.posexplode("_tokens").alias("pos", "tok"))
+    entries = lexicon.select(F.col("token").alias("_entry"), _entry_struct(F.col("kind"), F.col("valence")).alias("ent"))
+    found = exploded.join(entries, F.lower(F.col("tok")) == F.col("_entry"))
+    own = F.floor(F.col("pos") / SEGMENT).cast("int")
+    shared = F.col("pos") % SEGMENT >= SEGMENT - LOOK_BACK
+    found = found.withColumn("_segment", F.explode(F.when(shared, F.array(own, own + 1)).otherwise(F.array(own))))
+    hits = F.array_sort(F.collect_list(F.struct("pos", "tok", "ent"))).alias("_hits")
+    segments = found.groupBy(*KEY, *_FEATURES, "_segment").agg(hits).withColumn("_first", F.col("_segment") * SEGMENT)
+    return annotate(segments, "_hits", "_first", "_has_lower", "_but_at").drop("_first")
+
+
+def text_scores(segments: DataFrame, out: str) -> DataFrame:
+    """The compound score of each text in ``segments``: normalised, in [-1, 1], at four decimals.
+
+    Valences are added in text order. The sum, the emphasised sum and the normalised value are
+    separate projections so each is evaluated once per row.
+    """
+    parts = F.struct("_segment", F.transform("_ann", lambda a: a["valence"] * a["contrast"]).alias("parts"))
+    texts = segments.groupBy(*KEY, "_emphasis").agg(F.array_sort(F.collect_list(parts)).alias("_parts"))
+    texts = texts.withColumn("_s", F.aggregate(F.flatten("_parts.parts"), F.lit(0.0), lambda total, v: total + v))
+    s = F.col("_s")
+    texts = texts.withColumn("_s2", F.when(s > 0, s + F.col("_emphasis")).when(s < 0, s - F.col("_emphasis")).otherwise(s))
+    s2 = F.col("_s2")
+    texts = texts.withColumn("_norm", s2 / F.sqrt(s2 * s2 + NORMALIZATION_ALPHA))
+    return texts.select(*KEY, round_half_away(F.col("_norm"), SCORE_DIGITS).alias(out))
 
 
-def with_score(
-    df: DataFrame,
-    text_col: str,
-    lexicon: DataFrame,
-    out: str = "sentiment_score",
-) -> DataFrame:
-    """Add the compound sentiment score of ``text_col`` as ``out``."""
-    ann = with_annotation(df, text_col, lexicon)
-    return with_compound(ann, text_col, out).drop("_ann")
+def with_score(df: DataFrame, text_col: str, lexicon: DataFrame, out: str = "sentiment_score") -> DataFrame:
+    """Add the compound sentiment score of ``text_col`` as ``out``; 0.0 for NULL or hit-free text."""
+    keyed = with_text_key(df, text_col)
+    scores = text_scores(annotated_segments(keyed, text_col, lexicon), "_score")
+    scored = keyed.join(scores, KEY, "left")
+    # The score leaves a one-element generator: predicate pushdown cannot move a filter
+    # on a generator's output below it, so a later filter on the score (or on a label
+    # derived from it) stops here instead of inlining the whole scorer, whose arrays each
+    # expression references several times, into the filter condition.
+    return scored.select(*df.columns, F.explode_outer(F.array(F.coalesce("_score", F.lit(0.0)))).alias(out))
 
 
 def token_valences(
     df: DataFrame, key_cols: list[str], text_col: str, lexicon: DataFrame,
 ) -> DataFrame:
     """One row per word token: keys, token_position, token, valence before contrast."""
-    cols = list(dict.fromkeys([*key_cols, text_col]))
-    ann = with_annotation(df.select(*cols), text_col, lexicon)
+    keyed = with_text_key(df.select(*dict.fromkeys([*key_cols, text_col])), text_col)
+    segments = annotated_segments(keyed, text_col, lexicon).select(*KEY, "_ann")
     # explode_outer plus an explicit filter: no inferred pre-filter that would duplicate
     # the scoring expression below the generator.
-    hits = ann.select(*key_cols, F.explode_outer("_ann").alias("a")).where(F.col("a").isNotNull())
-    return hits.select(
+    hits = segments.select(*KEY, F.explode_outer("_ann").alias("a")).where(F.col("a").isNotNull())
+    return keyed.select(*key_cols, *KEY).join(hits, KEY).select(
         *key_cols,
         F.col("a.pos").cast("int").alias("token_position"),
         F.col("a.token").alias("token"),

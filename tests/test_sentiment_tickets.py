@@ -59,6 +59,33 @@ def test_scores_match_plain_statement(spark, data_dir, odd_dir, lex):
     assert all(-1.0 <= r.sentiment_score <= 1.0 for r in got)
 
 
+@pytest.mark.parametrize("segment", [4, 7])
+def test_segments_change_neither_scores_nor_valences(spark, lex, monkeypatch, segment):
+    monkeypatch.setattr(sentiment, "SEGMENT", segment)
+    d = lexicon_dict(lex)
+    words = ["never", "very", "GOOD", "slightly", "bad", "so", "but", "export", "great", "not"]
+    texts = [*ODD_TEXTS, *(" ".join(words[(i * j + j // 3) % 10] for j in range(40)) for i in range(1, 30))]  # made-up word salad
+    frame = spark.createDataFrame([(x,) for x in texts], "ticket_text string").distinct()
+    got = sentiment.with_score(frame, "ticket_text", lex).collect()
+    assert {r.ticket_text: r.sentiment_score for r in got} == {t: B.score(t, d) for t in texts}
+    hits = sentiment.token_valences(frame, ["ticket_text"], "ticket_text", lex).collect()
+    want = [(t, p, tok, v) for t in set(texts) for p, tok, v, _ in B.valences(t, d)]
+    assert sorted(map(tuple, hits)) == sorted(want)
+
+
+def test_very_long_text(spark, lex):
+    # A made-up text of 100,000 words, with one contrast and context words all over it.
+    words = ["the", "export", "is", "not", "very", "good", "and", "SLOW", "really", "great", "today"]
+    text = " ".join(words[(i * i + i // 7) % 11] for i in range(60_000)) + " but " + " ".join(words[i % 11] for i in range(40_000))
+    keyed = spark.createDataFrame([(1, text), (2, text), (3, None)], "id long, text string")
+    got = {r.id: r.sentiment_score for r in sentiment.with_score(keyed, "text", lex).collect()}
+    want = B.score(text, lexicon_dict(lex))
+    assert got == {1: want, 2: want, 3: 0.0}
+    tokens = sentiment.annotated_segments(sentiment.with_text_key(keyed, "text"), "text", lex)._jdf.queryExecution().optimizedPlan().toString()
+    joined = tokens[: tokens.index("posexplode")]
+    assert "_text#" not in joined  # only keys and tokens travel on
+
+
 def test_presets_change_scores(spark, lex):
     v2 = sentiment.lexicon_override(lex, sentiment.PRESET_V2)
     d = lexicon_dict(v2)
