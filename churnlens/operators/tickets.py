@@ -9,7 +9,7 @@ Scoring is row-local, so it runs after deduplication, on fewer rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import rules
@@ -20,21 +20,20 @@ from churnlens.sources.tables import TICKET_COLUMNS
 SCORED_COLUMNS = TICKET_COLUMNS + ["sentiment_score", "sentiment_label"]
 
 
+def first_ticket() -> Column:
+    """Aggregate: the earliest ticket of a group, the smallest id among equally early ones."""
+    return F.min(F.struct("received_at", "ticket_id", "ticket_category", "priority", "created_at"))
+
+
+def unpack_first(kept: DataFrame, first: str) -> DataFrame:
+    """Ticket columns of groups (customer_id, ticket_text) whose :func:`first_ticket` is in ``first``."""
+    own = ("customer_id", "ticket_text")
+    return kept.select(*(c if c in own else F.col(f"{first}.{c}").alias(c) for c in TICKET_COLUMNS))
+
+
 def dedup_tickets(tickets: DataFrame) -> DataFrame:
     """First ticket per (customer_id, exact ticket_text); NULL equals NULL in both keys."""
-    first = F.min(
-        F.struct("received_at", "ticket_id", "ticket_category", "priority", "created_at")
-    ).alias("w")
-    kept = tickets.groupBy("customer_id", "ticket_text").agg(first)
-    return kept.select(
-        "customer_id",
-        F.col("w.ticket_id").alias("ticket_id"),
-        F.col("w.ticket_category").alias("ticket_category"),
-        "ticket_text",
-        F.col("w.priority").alias("priority"),
-        F.col("w.created_at").alias("created_at"),
-        F.col("w.received_at").alias("received_at"),
-    )
+    return unpack_first(tickets.groupBy("customer_id", "ticket_text").agg(first_ticket().alias("w")), "w")
 
 
 def one_per_ticket(tickets: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from churnlens.operators.profiles import snapshot_alerts as _snapshot_alerts
 from churnlens.operators.profiles import snapshot_risk_matrix as _snapshot_risk_matrix
 from churnlens.plans.inputs import Inputs
 from churnlens.sources import csv as csv_io
+from churnlens.sources.keyed import KeyedTable
 from churnlens.sources.tables import SCHEMAS, table_path
 from churnlens.sources.warehouse import Warehouse, ingest, scratch_path
 
@@ -321,17 +322,9 @@ def snapshot_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_profile_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge all snapshots into the current-profile table (created empty if absent)."""
-    wh = _wh(spark, warehouse)
-    snaps = Inputs(spark, data_dir).snapshots
-    created = not spark.catalog.tableExists(wh.name(CURRENT_PROFILES_TABLE))
-    if created:
-        wh.replace(snaps.select(*SNAPSHOT_COLUMNS).limit(0), CURRENT_PROFILES_TABLE)
-
-    def merge(current: DataFrame) -> DataFrame:
-        return latest_profiles(current.unionByName(snaps.select(*SNAPSHOT_COLUMNS)))
-
-    return wh.rewrite(CURRENT_PROFILES_TABLE, merge, drop_previous=created)
+    """Merge all snapshots into the current-profile table (created if absent), bucket by bucket."""
+    current = KeyedTable(_wh(spark, warehouse), CURRENT_PROFILES_TABLE, "customer_id")
+    return current.merge(Inputs(spark, data_dir).snapshots.select(*SNAPSHOT_COLUMNS), latest_profiles)
 
 
 # --------------------------------------------------------------------------- quality and IO

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.operators.alerts import alert_columns, alert_gate, payload_json, post
-from churnlens.operators.profiles import SNAPSHOT_COLUMNS, latest_profiles
+from churnlens.operators.profiles import latest_profiles
 from churnlens.sources.tables import SCHEMAS
 from churnlens.streaming.common import (
     batch_path,
     feed_stream,
     on_time_rows,
+    pack_batches,
     read_batches,
     run_available,
     save_state,
@@ -67,53 +68,46 @@ def alert_stream(spark: SparkSession, feed_dir: str, out_dir: str, delay_us: int
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        pack_batches(spark, alerts_root, batch_id, ALERT_SCHEMA)
         kept = on_time_rows(spark, batch, batch_id, "_event_us", "_arrival_us", delay_us, state_root)
         write_batch(alert_columns(alert_gate(kept), "as_of"), alerts_root, batch_id)
         save_state(batch, "_event_us", state_root, batch_id)
         batch.unpersist()
         if sender is not None:
+            pack_batches(spark, log_root, batch_id, DELIVERY_SCHEMA)
             alerts = spark.read.schema(ALERT_SCHEMA).parquet(batch_path(alerts_root, batch_id))
             key = F.sha2(F.concat_ws("/", "customer_id", F.unix_micros("as_of")), 256).alias("key")
             write_batch(post(alerts.select("customer_id", "as_of", payload_json().alias("payload"), key), sender), log_root, batch_id)
 
     run_available(stream.writeStream.foreachBatch(each_batch), os.path.join(out_dir, "checkpoint"))
-    return read_batches(spark, alerts_root, ALERT_SCHEMA).drop("batch_id")
+    return read_batches(spark, alerts_root, ALERT_SCHEMA)
 
 
 def alert_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
     """The delivery log of an :func:`alert_stream` with a sender: one row per alert, its last attempt."""
     log = read_batches(spark, os.path.join(out_dir, "deliveries"), DELIVERY_SCHEMA)
-    return log.drop("batch_id").withColumnRenamed("key", "idempotency_key")
+    return log.withColumnRenamed("key", "idempotency_key")
 
 
 def latest_profile_stream(spark: SparkSession, feed_dir: str, out_dir: str) -> DataFrame:
     """Keep the current-profile table up to date from the feed; late snapshots merge too.
 
-    Each micro-batch merges into the previous version (newest as_of wins per customer)
-    and stores the result as a new version folder; a replayed batch rebuilds the same
-    version from the same previous one, so restarts neither lose nor double-apply rows.
+    Each micro-batch writes only the newest snapshot of each customer it brought; readers take
+    the newest (greatest as_of) over all batches, which are packed as they pile up. A replayed
+    batch rewrites its own rows, so restarts neither lose nor double-apply any.
     """
-    versions = os.path.join(out_dir, "current")
+    changes = os.path.join(out_dir, "current")
     schema = SCHEMAS["profile_snapshots"]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = read_batches(spark, versions, schema, before=batch_id)
-        last = previous.agg(F.max("batch_id")).first()[0]
-        current = previous.where(F.col("batch_id") == last).drop("batch_id") if last is not None else None
-        merged = batch.select(*SNAPSHOT_COLUMNS)
-        if current is not None:
-            merged = current.select(*SNAPSHOT_COLUMNS).unionByName(merged)
-        write_batch(latest_profiles(merged), versions, batch_id)
+        pack_batches(spark, changes, batch_id, schema, latest_profiles)
+        write_batch(latest_profiles(batch), changes, batch_id)
 
     stream = feed_stream(spark, feed_dir, schema)
     run_available(stream.writeStream.foreachBatch(each_batch), os.path.join(out_dir, "checkpoint"))
-    return current_profiles(spark, versions)
+    return current_profiles(spark, changes)
 
 
-def current_profiles(spark: SparkSession, versions: str) -> DataFrame:
-    """The newest committed version of the current-profile table."""
-    all_versions = read_batches(spark, versions, SCHEMAS["profile_snapshots"])
-    last = all_versions.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return all_versions.drop("batch_id")
-    return spark.read.schema(SCHEMAS["profile_snapshots"]).parquet(batch_path(versions, last))
+def current_profiles(spark: SparkSession, changes: str) -> DataFrame:
+    """The current-profile table that :func:`latest_profile_stream` keeps."""
+    return latest_profiles(read_batches(spark, changes, SCHEMAS["profile_snapshots"]))
