@@ -6,7 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.sources.tables import load
+from churnlens.sources.csv import read_csv
+from churnlens.sources.tables import SCHEMAS, load, nan_to_null
 
 
 class Inputs:
@@ -56,3 +57,10 @@ class Inputs:
     @cached_property
     def conversations(self) -> DataFrame:
         return self._t("conversations")
+
+
+class CsvInputs(Inputs):
+    """The same tables as headed CSV exports, ``<table>.csv`` each."""
+
+    def _t(self, name: str) -> DataFrame:
+        return nan_to_null(read_csv(self.spark, f"{self.data_dir.rstrip('/')}/{name}.csv", SCHEMAS[name]))

@@ -377,6 +377,18 @@ def ticket_csv_round_trip(spark: SparkSession, data_dir: str, path: str | None =
     return csv_io.read_csv(spark, path, SCHEMAS["fact_support_tickets"])
 
 
+def load_ticket_export(spark: SparkSession, path: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load a ticket CSV export with malformed records: good ones to the ticket table, bad ones to quarantine.
+
+    Returns every record once, with a reason and its own text where it is bad.
+    """
+    wh = _wh(spark, warehouse)
+    records = wh.replace(csv_io.read_csv_records(spark, path, SCHEMAS["fact_support_tickets"], "ticket_id"), "ticket_records")
+    wh.replace(records.where(F.col("reason").isNull()).drop("reason", "bad_record"), "fact_support_tickets")
+    wh.replace(records.where(F.col("reason").isNotNull()).select("ticket_id", "reason", "bad_record"), "tickets_quarantine")
+    return records
+
+
 def csv_rewrite_in_place(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write v1-scored tickets as CSV, then apply the review sync by rewriting that path."""
     from pyspark.sql import types as T
@@ -434,4 +446,4 @@ def retention_nightly(
     """Scored tickets, review sync, master table, profiles, alerts and delivery, in order."""
     from churnlens.plans import nightly
 
-    return nightly.run(spark, data_dir, _wh(spark, warehouse), sender or configured_sender(spark))
+    return nightly.run(Inputs(spark, data_dir), _wh(spark, warehouse), sender or configured_sender(spark))

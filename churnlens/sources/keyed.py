@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.sources.warehouse import Warehouse, scratch_path
+from churnlens.sources.warehouse import Warehouse
 
 BUCKET = "key_bucket"
 
@@ -46,7 +46,7 @@ class KeyedTable:
 
         ``combine`` makes one row per key from the old rows and the changes together. Where it can
         take the same changes twice, a merge that stopped part way is finished by running it again.
-        Folders that buckets have left stay; give the shared folder an expiry time.
+        Folders that buckets have left stay beside the table.
         """
         spark = self.warehouse.spark
         if not spark.catalog.tableExists(self.name):
@@ -59,7 +59,7 @@ class KeyedTable:
             return self.rows()
         current = self.warehouse.table(self.table).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
         merged = combine(current.unionByName(changes)).withColumn(BUCKET, bucket)
-        folder = scratch_path(spark, "tables", self.table)
+        folder = self.warehouse.fresh_folder(self.table)
         merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
         known = {int(spec.split("=")[1]) for (spec,) in spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         for number in touched:

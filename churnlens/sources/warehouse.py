@@ -49,10 +49,20 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
+    def fresh_folder(self, table: str) -> str:
+        """A new folder for rows of ``table``, beside the database's own."""
+        return f"{self.spark.catalog.getDatabase(self.database).locationUri.rstrip('/')}/{table}-{uuid.uuid4().hex}"
+
     def replace(self, df: DataFrame, table: str) -> DataFrame:
-        """Materialise ``df`` as ``table``, replacing an old one; returns the stored table."""
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
-        return self.spark.table(self.name(table))
+        """Materialise ``df`` as ``table``, replacing an old one; returns the stored table.
+
+        The rows are written in full before the catalog changes, so a write that fails leaves the old table.
+        """
+        name, folder = self.name(table), self.fresh_folder(table)
+        df.write.parquet(folder)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.catalog.createTable(name, path=folder, source="parquet")
+        return self.spark.table(name)
 
     def create(self, df: DataFrame, table: str) -> DataFrame:
         """Materialise ``df`` as ``table``; fails if the table already exists."""
@@ -74,7 +84,7 @@ class Warehouse:
         the job leaves the complete old or the complete new rows under the table's name. The old
         folder stays unless ``drop_previous`` (for tables this run created itself).
         """
-        name, folder = self.name(table), scratch_path(self.spark, "tables", table)
+        name, folder = self.name(table), self.fresh_folder(table)
         detail = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
         previous = detail.where("col_name = 'Location'").first()["data_type"]
         transform(self.table(table)).write.parquet(folder)

@@ -8,6 +8,7 @@ import pandas as pd
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlens.operators import alerts, quality
 from churnlens.plans import jobs
@@ -39,14 +40,30 @@ def test_rewrite_in_place_keeps_data_when_transform_fails(spark, data_dir):
     assert _same(csv_io.read_csv(spark, path, SCHEMAS["fact_support_tickets"]), t)
 
 
-def test_csv_readers_skip_a_version_that_was_not_finished(spark, tmp_path):
-    path = str(tmp_path / "rows")
+def test_csv_path_holds_one_plain_dataset(spark, tmp_path):
+    path, schema = str(tmp_path / "rows"), spark.range(1).schema
     csv_io.write_csv(spark.range(3), path)
     csv_io.write_csv(spark.range(5), path)
-    (tmp_path / "rows" / "version-00000002" / "_SUCCESS").unlink()
-    schema = spark.range(1).schema
-    assert csv_io.read_csv(spark, path, schema).count() == 3
-    assert csv_io.rewrite_in_place(spark, path, schema, lambda df: df.where("id > 0")).count() == 2
+    assert spark.read.csv(path, header=True).count() == csv_io.read_csv(spark, path, schema).count() == 5
+    assert sum(len(pd.read_csv(f)) for f in (tmp_path / "rows").glob("*.csv")) == 5
+    with pytest.raises(Exception):
+        csv_io.write_csv(spark.range(9).select(F.raise_error("stop")), path)
+    assert csv_io.rewrite_in_place(spark, path, schema, lambda df: df.where("id > 0")).count() == 4
+
+
+def test_malformed_csv_records_are_kept_apart(spark, tmp_path):
+    # A made-up export: good records with every kind of odd text, and damaged ones among them.
+    good = ['1,"a ""b"", c",2025-01-31', '2,"two\nlines",', '3,"",2025-02-01', "4,,2025-02-02"]
+    bad = {
+        "6,b": "missing_field", '7,"c,\nd",2025-01-01,x': "extra_field", "C8,e,2025-01-01": "bad_id", '9,"f, ""g""",2025-02-30': "bad_day",
+    }
+    (tmp_path / "export.csv").write_text("\n".join(["id,said,day", good[0], *bad, *good[1:]]) + "\n")
+    rows = csv_io.read_csv_records(spark, str(tmp_path / "export.csv"), T.StructType.fromDDL("id long, said string, day date"), "id").collect()
+    assert len(rows) == len(good) + len(bad)
+    kept = {r.id: (r.said, str(r.day)) for r in rows if r.reason is None}
+    assert kept == {1: ('a "b", c', "2025-01-31"), 2: ("two\nlines", "None"), 3: ("", "2025-02-01"), 4: (None, "2025-02-02")}
+    assert {r.bad_record: r.reason for r in rows if r.reason} == bad
+    assert sorted(r.id or 0 for r in rows if r.reason) == [0, 6, 7, 9] and not any(r.said or r.day for r in rows if r.reason)
 
 
 def test_csv_rewrite_equals_sync(spark, data_dir):
