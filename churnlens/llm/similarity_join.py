@@ -34,7 +34,8 @@ from churnlens.llm.words import distinct_shingles, mix, text_slices
 COMMON_FROM = 8
 #: At most so many common shingles, the most frequent, are sent to the tasks (8 bytes each).
 COMMON_MOST = 1 << 19
-_FLUSH = 3_000_000
+#: Shingles that a task counts at once (8 bytes each, and as much again for the counts).
+_FLUSH = 1_500_000
 
 
 def _common(docs: DataFrame, size: int, bits: int) -> np.ndarray:
@@ -46,7 +47,12 @@ def _common(docs: DataFrame, size: int, bits: int) -> np.ndarray:
     shift = np.uint64(32 - bits)
 
     def send(parts: list[np.ndarray]):
-        keys, counts = np.unique(np.concatenate(parts) >> shift, return_counts=True)
+        keys = np.concatenate(parts)
+        parts.clear()
+        keys >>= shift
+        keys.sort()
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        keys, counts = keys[first], np.diff(first, append=len(keys))
         edges = np.searchsorted(keys, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32))
         low, single = keys.astype(np.uint32), counts == 1
         rows = [(b, low[i:j], single[i:j], counts[i:j]) for b, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if j > i]
@@ -67,7 +73,7 @@ def _common(docs: DataFrame, size: int, bits: int) -> np.ndarray:
                 held += len(parts[-1])
                 if held > _FLUSH:
                     yield from send(parts)
-                    parts, held = [], 0
+                    held = 0
         if held:
             yield from send(parts)
 
