@@ -153,14 +153,14 @@ def _first_model(sample: pa.Array, overall: np.ndarray) -> Model:
 
 def _round(encoded: DataFrame, model: Model, overall: np.ndarray) -> Model:
     """One Baum-Welch round: tasks add up expected counts, Spark adds up the tasks' sums."""
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = encoded.sparkSession.sparkContext.broadcast((model.start, model.moves, model.emits))
     shapes = [(STATES,), (STATES, STATES), (len(overall), STATES)]
 
     def expect(batches):
-        total = np.zeros(sum(int(np.prod(s)) for s in shapes))
+        total, current = np.zeros(sum(int(np.prod(s)) for s in shapes)), Model(*shared.value)
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
-                found = shared.value.expected(*_passages(batch.column(0)[k : k + 500]))
+                found = current.expected(*_passages(batch.column(0)[k : k + 500]))
                 total += np.concatenate([x.ravel() for x in found])
         if total.any():
             parts = np.array_split(total, _PARTS)
@@ -244,12 +244,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     model = _first_model(sample, overall)
     for _ in range(ROUNDS):
         model = _round(training, model, overall)
-    fitted = docs.sparkSession.sparkContext.broadcast(model)
+    fitted = docs.sparkSession.sparkContext.broadcast((model.start, model.moves, model.emits))
 
     @F.pandas_udf("double")
     def likelihood(symbols: pd.Series) -> pd.Series:
         texts = [np.frombuffer(x, np.uint16) for x in symbols]
-        return pd.Series(fitted.value.log10_likelihood(np.concatenate(texts), np.array([len(x) for x in texts])) if texts else [], dtype=float)
+        return pd.Series(Model(*fitted.value).log10_likelihood(np.concatenate(texts), np.array([len(x) for x in texts])) if texts else [], dtype=float)
 
     missing = encoded.select("row", F.explode("others").alias("word")).join(counts.where(F.col("n") < least), "word", "left")
     missing = missing.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("log_other"), F.count("n").alias("n_other"))

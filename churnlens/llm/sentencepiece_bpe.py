@@ -184,10 +184,11 @@ def encode_texts(docs: DataFrame, model_path: str, with_ids: bool = True) -> Dat
     ``doc_id``, ``n_tokens``, ``ids_sha256`` (ids as little-endian 32-bit integers),
     ``decoded_sha256`` (UTF-8) and, ``with_ids``, the ids themselves.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_path))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary(model_path)))  # plain values: workers need no copy of the class
 
     def run(batches):
-        vocabulary = shared.value
+        vocabulary = Vocabulary.__new__(Vocabulary)
+        vars(vocabulary).update(shared.value)
         encode = vocabulary.encoder()
         for batch in batches:
             first, lengths = 0, np.cumsum(pa.compute.fill_null(pa.compute.utf8_length(batch.column(1)), 0).to_numpy())

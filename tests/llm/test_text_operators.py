@@ -2,8 +2,11 @@
 
 import hashlib
 import math
+import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -13,6 +16,7 @@ from churnlens.llm import exact_dedup, hidden_markov, language_id, mixing, perso
 from churnlens.llm.sentencepiece_bpe import Vocabulary, default_model, encode_texts
 from churnlens.llm.similarity_join import _parity, most_common
 
+ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 ODD = [None, "", " \n", "a", "A  a", "a\ta", "é 日本", "x " * 3000, "long" * 5000, "one two three four five six"]
 
 
@@ -195,3 +199,19 @@ def test_every_declared_language_is_told_apart(documents, monkeypatch, at_once):
     declared = [x if i % 8 < (1 if x == "l59" else 6) else None for i, x in enumerate(langs)]
     got = rows(language_id.identify_documents(documents(texts, lang=declared, source=["s"] * len(langs))))
     assert [got[i]["language"] for i in range(len(langs))] == langs and all(r["accepted"] for r in got.values())
+
+
+def test_workers_need_no_copy_of_the_package(tmp_path):
+    program = f"""
+import sys
+sys.path.insert(0, {ROOT!r})
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2").getOrCreate()
+spark.sparkContext.setCheckpointDir({str(tmp_path)!r})
+from churnlens.llm import hard_negatives, hidden_markov, sentencepiece_bpe, simhash
+docs = spark.createDataFrame([(i, "some made-up words " * i) for i in range(20)], "doc_id long, text string")
+assert hidden_markov.score_texts(docs).count() == sentencepiece_bpe.encode_texts(docs, sentencepiece_bpe.default_model()).count() == 20
+assert simhash.near_copies(docs).count() == 20
+"""
+    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, check=True, timeout=300)
