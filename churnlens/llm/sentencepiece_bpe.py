@@ -27,7 +27,8 @@ _NONE = np.int32(2**31 - 1)
 LONG_SEGMENT = 200
 #: Words a task remembers at most; then it starts anew.
 _REMEMBERED = 400_000
-_SLICE_CHARS = 3_000_000
+#: Characters of text that a task encodes at once.
+_SLICE_CHARS = 1_000_000
 
 
 class Vocabulary:
