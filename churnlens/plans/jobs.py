@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import rules
-from churnlens.operators import alerts, customers, history, model, quality, reports, sentiment, tickets, usage
+from churnlens.operators import alerts, assessment, customers, history, model, quality, reports, sentiment, sentiment_history, tickets, usage
 from churnlens.operators.profiles import SNAPSHOT_COLUMNS, latest_profiles
 from churnlens.operators.profiles import snapshot_alerts as _snapshot_alerts
 from churnlens.operators.profiles import snapshot_risk_matrix as _snapshot_risk_matrix
@@ -273,6 +273,25 @@ def warning_lead_time(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return history.warning_lead_time(i.customers, i.subscriptions, _wh(spark, warehouse).replace(scored, "ticket_scores"))
 
 
+def sentiment_as_known(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Dated history of each customer's sentiment; stores the daily changes that it adds up."""
+    i = Inputs(spark, data_dir)
+    changes = sentiment_history.sentiment_changes(i.tickets, i.lexicon, i.reviews)
+    return sentiment_history.sentiment_as_known(_wh(spark, warehouse).replace(changes, "sentiment_changes"))
+
+
+def silent_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuable accounts whose logins keep falling, but whose tickets raise no alert."""
+    i = Inputs(spark, data_dir)
+    return assessment.silent_churn(i.customers, i.subscriptions, i.usage, risk_alerts(spark, data_dir))
+
+
+def risk_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three risk rules side by side: churned and active accounts in each of their categories."""
+    i = Inputs(spark, data_dir)
+    return assessment.risk_rule_backtest(i.customers, i.subscriptions, i.usage, tickets.synced_tickets(i.tickets, i.lexicon, i.reviews))
+
+
 # --------------------------------------------------------------------------- alerts
 
 
@@ -292,6 +311,14 @@ def alert_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_payloads(alerts.risk_alerts(profiles_frame(spark, data_dir)))
 
 
+def alert_reasons(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every alert with its grounds; the tickets are scored once and stored, since alerts and grounds both need them."""
+    i = Inputs(spark, data_dir)
+    synced = _wh(spark, warehouse).replace(tickets.synced_tickets(i.tickets, i.lexicon, i.reviews), SCORED_TABLE)
+    profiles = customers.feature_profiles(customers.account_base(i.customers, i.subscriptions, i.usage, synced))
+    return assessment.alert_reasons(alerts.risk_alerts(profiles), synced)
+
+
 def configured_sender(spark: SparkSession) -> alerts.HttpSender:
     url = spark.conf.get(ENDPOINT_CONF, DEFAULT_ENDPOINT)
     timeout = float(spark.conf.get(TIMEOUT_CONF, "5"))
