@@ -25,6 +25,8 @@ LANGUAGES_AT_ONCE = 128
 TEMPER = 0.3
 #: Weight, in documents, of a parent's mix of languages in that of a host.
 SMOOTHING = 5.0
+#: A declared language with a region, script or encoding, as in ``en-US``; only the language counts.
+REGION = r"^(\p{L}{2,})[-_.@].*$"
 _GRAMS = 1 << 16
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -144,14 +146,14 @@ def identify_languages(texts: DataFrame, least: float = 0.5) -> DataFrame:
     """Identify the language of each row of ``texts``.
 
     ``texts`` has ``id`` (long), ``text`` and the evidence ``declared``, ``suffix``, ``host`` and ``parent``
-    (strings; null where unknown). Declared languages also label the sample that trains the text model; every one is told apart.
+    (strings; null where unknown). Declared languages also label the sample that trains the text model; every one is told apart, but not its regions (``en-US`` is ``en``).
     Returns ``id``, ``language`` (null if none was found), ``confidence`` (its posterior probability),
     ``text_language`` (by the text alone; null for one or two letters) and ``accepted``: the text has letters
     and the confidence is at least ``least``. ``accepted`` is null where a text with letters could not be judged: it is too short
     for a clear answer, or no text of the corpus declares a language. Texts without letters are never accepted.
     Equal rows get equal results.
     """
-    declared = F.lower(F.trim("declared"))
+    declared = F.regexp_replace(F.lower(F.trim("declared")), REGION, "$1")
     texts = texts.withColumn("declared", F.when(declared != "", declared))
     texts = texts.withColumn("parent", F.when(F.col("host").isNotNull(), F.coalesce("parent", F.lit(""))))
     labelled = texts.select("id", "text", F.col("declared").alias("label"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from churnlens.llm import vector_search
+from churnlens.llm import language_id, vector_search
 from churnlens.llm.html_text import extract_pages, main_text
 
 PAGE = """<html lang=en><head><title>T</title><style>p{}</style></head><body><header>Site</header>
@@ -33,6 +33,40 @@ def test_all_regions_of_main_text_stay(tag, menu):
     assert main_text(page).split("\n\n") == [x.strip() for x in blocks for _ in range(2)]
 
 
+STORY = "<h1>Title</h1><p>A paragraph of the story, as long as most are.</p><p>And another one, which ends it.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article class="post tag-cookies category-social">{STORY}</article>',
+        f'<article class="post share">{STORY}<div class="share">Tell your friends</div></article><div class="promo">Buy this</div>',
+        f'<div class="content has-sidebar">{STORY}</div>',
+        f'<div class="sidebar-right"><article>{STORY}</article><div class="sidebar">Latest</div></div>',
+        f'<div class="content"><p class="promo">Buy this{STORY}</div>',
+        f'<ul><li class="share">Tell your friends<li>{STORY}</ul>',
+        f'<main><article>{STORY}</article><article><h3><a href="/b">Other story</a></h3><p>What it says, in short.</p></article></main>',
+        f'<article>{STORY}</article><div id="comments"><h1>Replies</h1><article>{"<p>A reader has much to say.</p>" * 20}</article></div>',
+    ],
+)
+def test_articles_on_common_markup(page):
+    assert main_text(page) == main_text(f"<article>{STORY}</article>") == "\n\n".join(
+        ["Title", "A paragraph of the story, as long as most are.", "And another one, which ends it."]
+    )
+
+
+@pytest.mark.parametrize("page", ['<div class="cookie-notice">We use cookies</div>', f'<div id="comments">{STORY}</div>'])
+def test_pages_without_main_text(page):
+    assert main_text(page) == ""
+
+
+def test_regions_of_a_language_are_one(spark, documents):
+    texts = ["the thing with that and those", "der schöne und nicht das"] * 30
+    tags = ["en", "de", "en-US", "de_AT", "EN_us", "de-CH"] * 10
+    got = language_id.identify_documents(documents(texts, lang=tags, source=[None] * 60)).collect()
+    assert {(r.doc_id % 2, r.language) for r in got} == {(0, "en"), (1, "de")}
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", PAGE, 5), (1, "u", PAGE, 5), (2, None, None, None)]
     got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
