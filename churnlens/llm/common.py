@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +47,35 @@ def unit_hash(*columns: Column, seed: str) -> Column:
 
 def buckets_for(rows: int, rows_per_bucket: int) -> int:
     return max(1, math.ceil(rows / rows_per_bucket))
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: Spark keeps Python workers for later tasks, and allocators keep what they once had."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
+def frugal_batches(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``function`` for ``mapInArrow``, leaving no freed memory behind in its worker."""
+
+    def run(batches):
+        try:
+            yield from function(batches)
+        finally:
+            release_memory()
+
+    return run
+
+
+def frugal_group(function: Callable[[pd.DataFrame], pd.DataFrame]):
+    """``function`` for ``applyInPandas``, leaving no freed memory behind in its worker."""
+
+    def run(frame):
+        try:
+            return function(frame)
+        finally:
+            release_memory()
+
+    return run

@@ -14,7 +14,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import small_side, stored, table, unit_hash
+from churnlens.llm.common import frugal_batches, small_side, stored, table, unit_hash
 from churnlens.llm.html_text import extract_pages
 
 #: About so many labelled texts of each language train the text model.
@@ -82,7 +82,7 @@ def text_model(labelled: DataFrame, sizes: dict[str, int]) -> tuple[list[str], n
             keys = np.flatnonzero(total)
             yield pa.record_batch({"key": pa.array(keys), "n": pa.array(total[keys])})
 
-    found = sample.select("text", "label").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    found = sample.select("text", "label").mapInArrow(frugal_batches(count), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(languages) * _GRAMS)
     counts[found["key"].to_numpy()] = found["n"].to_numpy()
     counts = counts.reshape(len(languages), _GRAMS)
@@ -117,7 +117,7 @@ def _score(rows: DataFrame, logs: np.ndarray, last_pass: bool) -> DataFrame:
                 out["text"] = pa.nulls(len(text), text.type) if last_pass else text
                 yield pa.record_batch(out)
 
-    return rows.mapInArrow(score, rows.schema)
+    return rows.mapInArrow(frugal_batches(score), rows.schema)
 
 
 def _language_counts(rows: DataFrame, evidence: str, languages: int) -> tuple[DataFrame, int, np.ndarray]:
@@ -207,7 +207,7 @@ def identify_languages(texts: DataFrame, least: float = 0.5) -> DataFrame:
                     }
                 )
 
-    return rows.mapInArrow(fuse, "id long, language string, confidence double, text_language string, accepted boolean")
+    return rows.mapInArrow(frugal_batches(fuse), "id long, language string, confidence double, text_language string, accepted boolean")
 
 
 def identify_documents(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
 
-from churnlens.llm.common import table
+from churnlens.llm.common import frugal_batches, table
 
 _SPACE = "▁"
 _WORDS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
@@ -209,7 +209,7 @@ def encode_texts(docs: DataFrame, model_path: str, with_ids: bool = True) -> Dat
                 first = last
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(frugal_batches(run), schema)
 
 
 def default_model() -> str:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import shuffle_partitions, small_side, stored
+from churnlens.llm.common import frugal_batches, frugal_group, shuffle_partitions, small_side, stored
 from churnlens.llm.components import connected_components
 from churnlens.llm.words import distinct_shingles, mix, text_slices
 
@@ -92,9 +92,9 @@ def _common(docs: DataFrame, size: int, bits: int) -> np.ndarray:
 
     found = (
         docs.select("text")
-        .mapInArrow(count, "bucket int, single binary, repeated binary, counts binary")
+        .mapInArrow(frugal_batches(count), "bucket int, single binary, repeated binary, counts binary")
         .groupBy("bucket")
-        .applyInPandas(add, "key long, texts long")
+        .applyInPandas(frugal_group(add), "key long, texts long")
     )
     top = found.orderBy(F.desc("texts"), "key").limit(COMMON_MOST).toPandas()
     return top["key"].to_numpy(np.uint64)[::-1].copy()
@@ -140,7 +140,7 @@ def _signatures(docs: DataFrame, size: int, percent: int, bits: int) -> DataFram
                 )
 
     schema = "doc_id long, n_shingles long, set_a long, set_b long, parity binary, bunch long, prefix array<long>"
-    return docs.select("doc_id", "text").mapInArrow(sign, schema)
+    return docs.select("doc_id", "text").mapInArrow(frugal_batches(sign), schema)
 
 
 def _shared_prefixes(signed: DataFrame, bits: int) -> DataFrame:
@@ -186,8 +186,8 @@ def _shared_prefixes(signed: DataFrame, bits: int) -> DataFrame:
         found = {"token": key, "bunch": bunch, "place": place.astype(np.int32), "centre": np.repeat(bunch[early], sizes)}
         return pd.DataFrame({name: column[many] for name, column in found.items()})
 
-    packed = signed.select("bunch", "prefix").mapInArrow(send, "bucket int, token binary, bunch binary, place binary")
-    return packed.groupBy("bucket").applyInPandas(meet, "token long, bunch long, place int, centre long")
+    packed = signed.select("bunch", "prefix").mapInArrow(frugal_batches(send), "bucket int, token binary, bunch binary, place binary")
+    return packed.groupBy("bucket").applyInPandas(frugal_group(meet), "token long, bunch long, place int, centre long")
 
 
 def _parity(shingles: np.ndarray) -> bytes:
@@ -232,7 +232,7 @@ def _links(docs: DataFrame, signed: DataFrame, pairs: DataFrame, size: int, perc
     pairs = stored(pairs.select("a", "b").distinct(), "pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair_ids")
     needed = docs.select("doc_id", "text").join(small_side(ids), "doc_id", "left_semi")
-    sets = stored(needed.mapInArrow(full, "doc_id long, shingles array<long>"), "pair_sets")
+    sets = stored(needed.mapInArrow(frugal_batches(full), "doc_id long, shingles array<long>"), "pair_sets")
     side = {x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab"}
     common = F.size(F.array_intersect("set_a", "set_b"))
     similar = common * (100 + percent) >= percent * (F.size("set_a") + F.size("set_b"))
