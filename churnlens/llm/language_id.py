@@ -31,7 +31,7 @@ _GRAMS = 1 << 16
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[np.r_[0:65, 91:97, 123:128]] = 32  # all but letters and bytes of other scripts
-_SLICE = 4_000_000
+_SLICE = 1_000_000
 
 
 def _grams(column: pa.Array):

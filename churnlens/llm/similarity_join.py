@@ -35,7 +35,7 @@ COMMON_FROM = 8
 #: At most so many common shingles, the most frequent, are sent to the tasks (8 bytes each).
 COMMON_MOST = 1 << 19
 #: Shingles that a task counts at once (8 bytes each, and as much again for the counts).
-_FLUSH = 1_500_000
+_FLUSH = 1_000_000
 
 
 def _common(docs: DataFrame, size: int, bits: int) -> np.ndarray:

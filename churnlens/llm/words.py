@@ -21,7 +21,7 @@ _MIX_A, _MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(32)
 
 #: Texts are worked on in slices of about this many bytes, so temporary arrays stay small.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def mix(h: np.ndarray) -> np.ndarray:
