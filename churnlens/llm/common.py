@@ -19,6 +19,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Tables of up to this many rows may be broadcast; beyond it, they are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
+#: Texts go to Python workers in Arrow batches of about this size, which both sides hold in memory.
+BATCH_BYTES = "4m"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -36,6 +39,16 @@ def small_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Set the session's limit on the bytes of an Arrow batch to ``BATCH_BYTES``, unless it has one.
+
+    It holds for the rest of the session, since results are computed only when the caller asks for them.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, BATCH_BYTES)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import stored, table
+from churnlens.llm.common import bound_batches, stored, table
 from churnlens.llm.words import text_slices
 
 #: Hidden states; symbols of their own (16 bits each, with the end and the rare class).
@@ -187,6 +187,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     added to each count) and ``score`` (the model's). Every row stands for itself; with nothing to train
     on, all tokens are unknown.
     """
+    bound_batches(docs.sparkSession)
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
     counts = stored(word_counts(docs.where("NOT held_out")), "word_counts")

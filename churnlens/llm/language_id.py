@@ -14,7 +14,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import frugal_batches, small_side, stored, table, unit_hash
+from churnlens.llm.common import bound_batches, frugal_batches, small_side, stored, table, unit_hash
 from churnlens.llm.html_text import extract_pages
 
 #: About so many labelled texts of each language train the text model.
@@ -153,6 +153,7 @@ def identify_languages(texts: DataFrame, least: float = 0.5) -> DataFrame:
     for a clear answer, or no text of the corpus declares a language. Texts without letters are never accepted.
     Equal rows get equal results.
     """
+    bound_batches(texts.sparkSession)
     declared = F.regexp_replace(F.lower(F.trim("declared")), REGION, "$1")
     texts = texts.withColumn("declared", F.when(declared != "", declared))
     texts = texts.withColumn("parent", F.when(F.col("host").isNotNull(), F.coalesce("parent", F.lit(""))))

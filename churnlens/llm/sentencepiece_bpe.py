@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
 
-from churnlens.llm.common import frugal_batches, table
+from churnlens.llm.common import bound_batches, frugal_batches, table
 
 _SPACE = "▁"
 _WORDS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
@@ -185,6 +185,7 @@ def encode_texts(docs: DataFrame, model_path: str, with_ids: bool = True) -> Dat
     ``doc_id``, ``n_tokens``, ``ids_sha256`` (ids as little-endian 32-bit integers),
     ``decoded_sha256`` (UTF-8) and, ``with_ids``, the ids themselves.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary(model_path)))  # plain values: workers need no copy of the class
 
     def run(batches):

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import frugal_batches, frugal_group, shuffle_partitions, small_side, stored
+from churnlens.llm.common import bound_batches, frugal_batches, frugal_group, shuffle_partitions, small_side, stored
 from churnlens.llm.components import connected_components
 from churnlens.llm.words import distinct_shingles, mix, text_slices
 
@@ -248,6 +248,7 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id the document can reach (its
     own if it has no links). A null ``doc_id`` has a null component.
     """
+    bound_batches(docs.sparkSession)
     # Hashes are dealt out in 2 ** bits ranges, a few for each shuffle partition.
     bits = max(6, min(20, math.ceil(math.log2(2 * shuffle_partitions(docs.sparkSession)))))
     signed = stored(_signatures(docs, shingle_words, percent, bits), "signatures")
