@@ -1,11 +1,11 @@
 """Find personal data and the terms that give it away, and sanitise texts.
 
-Addresses, card and phone numbers are found by pattern; these are the protected entities. Words near
-an entity are its possible clues. Over the whole corpus, the share of a word's texts in which the same
-entity stands nearby estimates how strongly the word reveals it: ``log2`` of that share over the
-entity's own share of texts is the information a reader gains. A word that reveals an entity in at least
-``GENERALISE`` of its texts is generalised wherever it occurs, from ``REMOVE`` on it is removed. All
-steps are built-in DataFrame functions.
+Addresses, card and phone numbers are found by pattern; these are the protected entities. All words of
+a text with an entity are its possible clues. Over the whole corpus, the share of a word's texts that also
+hold the entity estimates how strongly the word reveals it: ``log2`` of that share over the entity's own
+share of texts is the information a reader gains. A word that reveals an entity in at least ``GENERALISE``
+of its texts is generalised wherever it occurs, from ``REMOVE`` on it is removed, unless words and entities
+would meet that often by chance. All steps are built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -26,12 +26,14 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 _IP = r"^(0*(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})(\.|$)){4}$"
-#: Characters on either side of an entity in which its clues are looked for.
-NEARBY = 60
-#: A clue needs this many different texts in which it stands near the same entity.
+#: A clue needs this many different texts that hold it and the same entity.
 LEAST_TEXTS = 3
+#: Clues that may be expected in the whole corpus if words and entities met by chance.
+CHANCE = 0.1
 GENERALISE, REMOVE = 0.5, 0.9
 _SPANS = "array<struct<kind: string, start: int, end: int, match: string>>"
+#: Matches whose places are added up together.
+_BLOCK = 128
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -47,16 +49,26 @@ def _valid(kind: str, match: Column) -> Column:
 def find_spans(text: Column, kind: str, pattern: Column) -> Column:
     """Leftmost non-overlapping valid matches, with code point positions (end exclusive)."""
     matches, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    begin = F.struct(F.lit(0).alias("at"), F.lit(None).cast(_SPANS).alias("spans"))
+    pairs = F.arrays_zip(matches.alias("matches"), F.slice(gaps, F.lit(1), F.size(matches)).alias("gaps"))
+    # A list is copied whenever it grows, so places are added up in blocks: first each block's length, then within it.
+    blocks = F.transform(F.sequence(F.lit(0), F.size(matches), F.lit(_BLOCK)), lambda k: F.slice(pairs, k + 1, F.lit(_BLOCK)))
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gaps"])
-        end = start + F.length(pair["matches"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["matches"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(F.coalesce(state["spans"], F.array().cast(_SPANS)), F.array(span)).alias("spans"))
+    def length(pair: Column) -> Column:
+        return F.length(pair["gaps"]) + F.length(pair["matches"])
 
-    pairs = F.arrays_zip(matches.alias("matches"), F.slice(gaps, F.lit(1), F.size(matches)).alias("gaps"))
-    spans = F.aggregate(pairs, begin, step, lambda s: s["spans"])
+    def add(ends: Column, block: Column) -> Column:
+        total = F.aggregate(block, F.element_at(ends, -1), lambda at, pair: at + length(pair))
+        return F.concat(ends, F.array(total))
+
+    def place(block: Column, at: Column) -> Column:
+        ends = F.aggregate(block, F.array(at), lambda done, pair: F.concat(done, F.array(F.element_at(done, -1) + length(pair))))
+        return F.zip_with(
+            block, F.slice(ends, F.lit(2), F.size(block)),
+            lambda pair, end: F.struct(F.lit(kind).alias("kind"), (end - F.length(pair["matches"])).alias("start"), end.alias("end"), pair["matches"].alias("match")),
+        )
+
+    begins = F.aggregate(blocks, F.array(F.lit(0)), add)
+    spans = F.flatten(F.zip_with(blocks, F.slice(begins, F.lit(1), F.size(blocks)), place))
     return F.coalesce(F.filter(spans, lambda s: _valid(kind, s["match"])), F.array().cast(_SPANS))
 
 
@@ -71,36 +83,43 @@ def _lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def revealing_terms(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Terms that disclose an entity, and where they occur.
+def _words(text: Column) -> Column:
+    """Different words of ``text`` in lower case."""
+    return F.array_remove(F.array_distinct(F.split(_lower(text), f"[{_S}]+")), "")
 
-    ``texts`` has ``doc_id``, ``text``, ``body`` (a hash of the text; copies count once) and ``base``
-    (spans). Returns (term, share, bits, removed) and (doc_id, body, term).
+
+def revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Where terms occur that disclose an entity: (doc_id, body, term, removed).
+
+    ``texts`` has ``doc_id``, ``text`` and ``body`` (a hash of the text); ``found`` has ``doc_id``, ``body`` and
+    ``base`` (spans) of the texts with entities. Entities that occur in exactly the same texts disclose the
+    same and count as one, so a long contact list costs no more than one address.
     """
-    word = rf"(?<=[{_S}])[^{_S}]+(?=[{_S}])"
-    around = F.concat(
-        F.regexp_extract_all(F.expr(f"substring(text, greatest(span.start - {NEARBY}, 0) + 1, least(span.start, {NEARBY}))"), F.lit(word), F.lit(0)),
-        F.regexp_extract_all(F.expr(f"substring(text, span.end + 1, {NEARBY})"), F.lit(word), F.lit(0)),
-    )
-    entities = texts.where(F.size("base") > 0).select("doc_id", "body", "text", F.explode("base").alias("span"))
-    near = entities.select("doc_id", "body", _lower(F.col("span.match")).alias("entity"), F.explode(around).alias("term"))
-    clean = ~F.col("term").contains("@") & F.col("term").rlike("[^0-9 ().+-]")
-    near = near.where(clean).select("doc_id", "body", "entity", _lower(F.col("term")).alias("term")).distinct()
-    seen = near.groupBy("entity", "term").agg(F.count("*").alias("together"), F.count_distinct("body").alias("bodies")).where(F.col("bodies") >= LEAST_TEXTS)
-    clues = stored(seen.groupBy("term").agg(F.max("together").alias("together"), F.max_by("entity", "together").alias("entity")), "clues")
-
-    # Common words are clues of many entities; they are only counted, which tasks do before any shuffle.
-    words = texts.select("doc_id", "body", F.explode(F.array_distinct(F.split(_lower(F.col("text")), f"[{_S}]+"))).alias("term"))
-    spread = words.join(small_side(clues.select("term")), "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts"))
-    shares = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_texts"))
-    total = texts.count()
-    share = F.col("together") / F.col("texts")
-    terms = (
-        clues.join(spread, "term").join(shares, "entity").where(share >= GENERALISE)
-        .select("term", share.alias("share"), F.log2(share * total / F.col("entity_texts")).alias("bits"), (share >= REMOVE).alias("removed"))
-    )
-    terms = stored(terms.where("bits > 0"), "terms")
-    return terms, words.join(small_side(terms.select("term", "removed")), "term")
+    places = found.select("body", F.explode("base.match").alias("match")).select("body", _lower(F.col("match")).alias("entity")).distinct()
+    texts_of = places.groupBy("entity").agg(F.bit_xor(F.xxhash64("body")).alias("who"), F.count("*").alias("bodies"))
+    who = places.join(texts_of.where(F.col("bodies") >= LEAST_TEXTS), "entity").groupBy("body").agg(F.collect_set("who").alias("who"))
+    known = stored(who.join(found.groupBy("body").agg(F.count("*").alias("copies")), "body"), "recurring")
+    shares = known.select("copies", F.explode("who").alias("who")).groupBy("who").agg(F.sum("copies").alias("entity_texts"))
+
+    # Parts of the entities themselves are no clues.
+    rest = F.col("text")
+    for pattern in PATTERNS.values():
+        rest = F.regexp_replace(rest, pattern, " ")
+    near = texts.join(small_side(known), "body").select("copies", "who", F.explode(_words(rest)).alias("term"))
+    # Each of n copies weighs 1/n, which counts different texts without gathering them.
+    seen = near.select("copies", "term", F.explode("who").alias("who")).groupBy("who", "term").agg(F.count("*").alias("together"), F.sum(1 / F.col("copies")).alias("bodies"))
+    best = F.max(F.struct("together", (-F.col("entity_texts")).alias("rarity"), "who"))
+    clues = seen.where(F.col("bodies") > LEAST_TEXTS - 0.5).join(shares, "who").groupBy("term").agg(best.alias("best"), F.count("*").alias("tried"))
+    words = texts.select("doc_id", "body", F.explode(_words(F.col("text"))).alias("term"))
+    clues = stored(clues.join(words.groupBy("term").agg(F.count("*").alias("texts")), "term").select("term", "tried", "texts", "best.together", (-F.col("best.rarity")).alias("entity_texts")), "clues")
+
+    tried = clues.agg(F.coalesce(F.sum("tried"), F.lit(0))).first()[0]
+    share, prior = F.least(F.col("together") / F.col("texts"), F.lit(1.0)), F.col("entity_texts") / F.lit(max(texts.count(), 1))
+    # Chernoff's bound: chance alone gives such a share with a probability of at most 2 ** -(texts * gain).
+    gain = share * F.log2(share / prior) + F.when(share < 1, (1 - share) * F.log2((1 - share) / (1 - prior))).otherwise(0.0)
+    terms = clues.where((share >= GENERALISE) & (share > prior)).where(F.col("texts") * gain >= F.log2(F.lit(max(tried, 1) / CHANCE)))
+    terms = stored(terms.select("term", (share >= REMOVE).alias("removed")), "terms")
+    return words.join(small_side(terms), "term")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -114,10 +133,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("body"))
     base = stored(texts.select("doc_id", "body", base_spans(F.col("text")).alias("base")), "base")
     found = base.where(F.size("base") > 0)
-    _, places = revealing_terms(
-        texts.join(small_side(stored(found.select("body", "base").groupBy("body").agg(F.first("base").alias("base")), "entities")), "body", "left")
-        .withColumn("base", F.coalesce("base", F.array().cast(_SPANS)))
-    )
+    places = revealing_terms(texts, found)
     quoted = F.regexp_replace("term", r"([^\p{L}\p{N}])", r"\\$1")
     marked = stored(
         places.groupBy("doc_id", "body").agg(*(F.array_join(F.collect_set(F.when(c, quoted)), "|").alias(k) for k, c in (("term", F.col("removed")), ("hint", ~F.col("removed"))))),

@@ -162,6 +162,7 @@ def test_personal_data_and_revealing_terms(documents):
     # Addresses and numbers are made up.
     texts = [*ODD, "mail a@b.example_x@y.example.org or 1.2.3.4 not 1.2.3.444", "card 4111 1111 1111 1111 but 4111 1111 1111 1112, call +1 (555) 010-9999"]
     texts += [f"text {i} ask Zorblax Quint at zq@mail.example.org now {i}" for i in range(5)] + ["the Zorblax report", "ask at noon now", "ask at ten now", "ask at six now", "ask at one now", "ask at two now", "now at ask"]
+    texts += [f"a text without data, {i}" for i in range(6)]
     docs = documents(texts)
     found = rows(personal_data.find_personal_data(docs))
     marked = {i: [(s["kind"], texts[i][s["start"] : s["end"]]) for s in r["spans"]] for i, r in found.items()}
@@ -174,6 +175,18 @@ def test_personal_data_and_revealing_terms(documents):
     assert rows(clean)[n + 2]["out"] == "text 0 ask [hint]  at [email] now 0"
 
 
+def test_terms_far_from_their_entity_and_many_entities(documents):
+    # Names, numbers and addresses are made up.
+    filler = "plain words between them " * 60
+    texts = [f"Dear Vantrell {filler}{i} account 5550 mail vt@mail.example.org" for i in range(6)] + [f"Dear {filler}{i} account mail" for i in range(40)]
+    many = " ".join(f"u{i}@mail.example.org" for i in range(1000))
+    found = rows(personal_data.find_personal_data(documents([*texts, many])))
+    for i, text in enumerate(texts[:6]):
+        assert [text[s["start"] : s["end"]] for s in found[i]["spans"]] == ["vt@mail.example.org", "Vantrell", "5550"]
+    assert not any(found[i]["spans"] for i in range(6, 46))
+    assert [(s["start"], s["end"], s["match"]) for s in found[46]["spans"]] == [(m.start(), m.end(), m[0]) for m in re.finditer(r"\S+", many)]
+
+
 def test_languages_of_held_out_texts(documents):
     random.seed(5)
     vocabulary = {"en": "the of and with thing that".split(), "de": "der und nicht schön mit über".split()}
