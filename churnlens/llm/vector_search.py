@@ -2,7 +2,8 @@
 
 Vectors are cut into blocks by descending length. The longest ones give every query a first bound for
 its k-th best score; a block whose longest vector cannot reach the bound of any query in a group is
-never paired with it. Within a pair of blocks, vectors are rotated so that the leading coordinates hold
+never paired with it. Blocks are dealt into stripes, and a group of queries travels once to each stripe
+it needs, not to each block; so what is moved grows in line with the table. Within a pair of blocks, vectors are rotated so that the leading coordinates hold
 most of their length: a partial sum over these plus the Cauchy-Schwarz bound of the rest rules out most
 pairs, and the others are scored in full.
 """
@@ -21,6 +22,8 @@ from churnlens.llm.common import buckets_for, stored, table
 BLOCK, GROUP = 4096, 512
 #: Leading coordinates of the partial sums, as a share of all.
 _LEADING = 4
+#: Stripes that blocks are dealt into, and blocks in a stripe once a table is too large for that many.
+STRIPES, DEEP = 64, 16
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -60,20 +63,19 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     rotation = np.linalg.eigh(gram)[1][:, ::-1].copy()
     leading = max(1, width // _LEADING)
 
-    blocks = (
-        valid.repartitionByRange(buckets_for(rows, BLOCK), F.desc("norm"), "vec_id").withColumn("block", F.spark_partition_id())
+    blocks = stored(
+        valid.repartitionByRange(buckets_for(rows, BLOCK), F.desc("norm"), "vec_id").withColumn("block", F.spark_partition_id()), "blocks"
     )
-    blocks = stored(blocks, "blocks")
-    longest = {b: n for b, n in blocks.groupBy("block").agg(F.max("norm")).collect()}  # one number for each block
-    order = sorted(longest)
-    limits = [longest[b] for b in order]
-    head = valid.orderBy(F.desc("norm"), "vec_id").limit(BLOCK).select("vec_id", "vector").toArrow().combine_chunks()
+    longest = dict(blocks.groupBy("block").agg(F.max("norm")).collect())  # one number for each block
+    limits = [longest.get(b, 0.0) for b in range(max(longest, default=0) + 1)]
+    stripes = max(min(len(limits), STRIPES), buckets_for(len(limits), DEEP))
+    head = blocks.where(F.col("block") == min(longest, default=0)).limit(BLOCK).select("vec_id", "vector").toArrow().combine_chunks()
     head_ids = head["vec_id"].to_numpy()
     head_x = _matrix(head["vector"].combine_chunks(), width) if rows else np.zeros((0, width))
 
     def bounds(batches):
         """Each query's k-th best score among the longest vectors, and the last block it can need."""
-        for batch in batches:
+        for batch in (b.slice(at, GROUP) for b in batches for at in range(0, b.num_rows, GROUP)):
             ids, x = batch.column(0).to_numpy(), _matrix(batch.column(1), width)
             score = x @ head_x.T
             score[ids[:, None] == head_ids] = -np.inf
@@ -89,10 +91,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     asked = (
         queries.where("last >= 0").groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group"))
         .agg(F.collect_list(F.struct("vec_id", "vector", "bound")).alias("queries"), F.max("last").alias("last"))
-        .select("queries", F.explode(F.sequence(F.lit(0), "last")).alias("at"))
+        .select("queries", "last", F.explode(F.sequence(F.lit(0), F.least("last", F.lit(stripes - 1)))).alias("stripe"))
     )
-    numbers = F.array(*map(F.lit, order or [0]))
     held = blocks.groupBy("block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("vectors"))
+    held = held.withColumn("stripe", F.col("block") % stripes)
 
     def score(batches):
         for batch in batches:
@@ -108,12 +110,15 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                 for i in np.flatnonzero(possible.any(axis=1)).tolist():
                     near = np.flatnonzero(possible[i] & (c_ids != q_ids[i]))
                     products = y[near] @ x[i]
+                    near, products = near[products >= bound[i]], products[products >= bound[i]]
                     best = np.lexsort((c_ids[near], -products))[:k]
                     found.append((np.full(len(best), q_ids[i]), c_ids[near][best], products[best].astype(np.int64)))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
 
-    pairs = asked.withColumn("block", F.element_at(numbers, F.col("at") + 1)).join(held, "block").select("queries", "vectors")
+    # A merge join, since Spark underestimates lists and would broadcast all queries of all stripes.
+    asked, held = (side.repartition(stripes, "stripe") for side in (asked, held))
+    pairs = asked.join(held.hint("merge"), "stripe").where("block <= last").select("queries", "vectors")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         pairs.mapInArrow(score, "query_id long, vec_id long, score long")

@@ -111,3 +111,17 @@ def test_texts_too_short_to_judge_stay(spark, documents):
     texts = ["the thing with that", "der schöne und nicht", "ab", "12"]
     kept = corpus_pipeline.keep_identified(spark, documents(texts, lang=["en", "de", None, None], source=[None] * 4), "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2]
+
+
+def test_groups_of_queries_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(vector_search, "BLOCK", 32)
+    monkeypatch.setattr(vector_search, "STRIPES", 3)
+    monkeypatch.setattr(vector_search, "DEEP", 2)
+    x = np.random.default_rng(1).integers(-9, 9, (300, 4)).astype(float)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+    got = vector_search.top_products(table, vector_search.F.col("vec_id") % 3 == 0, k=2)
+    got.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    scores = x @ x.T
+    best = {q: [i for i in np.lexsort((np.arange(300), -scores[q])) if i != q][:2] for q in range(0, 300, 3)}
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in got.collect()) == [(q, k + 1, i) for q, b in best.items() for k, i in enumerate(b)]
