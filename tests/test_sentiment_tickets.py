@@ -191,3 +191,12 @@ def test_filter_on_score_does_not_inline_the_scorer(spark, data_dir, lex):
     plan = scored._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("aggregate(" in line or "transform(" in line for line in filters)
+
+
+def test_each_text_is_cut_into_tokens_once(spark, capsys):
+    texts = spark.createDataFrame([("a good day",), ("",), (None,)], "ticket_text string")
+    lexicon = spark.createDataFrame([("good", 1.9, "word")], "token string, valence double, kind string")
+    scored = sentiment.with_score(texts, "ticket_text", lexicon)
+    scored.explain()
+    assert capsys.readouterr().out.count("regexp_extract_all(") == 1
+    assert {r["ticket_text"]: r["sentiment_score"] for r in scored.collect()} == {"a good day": 0.4404, "": 0.0, None: 0.0}
