@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.functions.text import tokens as tokens_of
 from churnlens.operators import sentiment, tickets
 from churnlens.sources.tables import load
 
@@ -86,6 +87,32 @@ def test_very_long_text(spark, lex):
     assert "_text#" not in joined  # only keys and tokens travel on
 
 
+def test_cutting_tokens_costs_little_more_than_cutting_at_blanks(spark):
+    # Made-up text, the same for all rows but a number.
+    text = F.concat_ws(" ", F.lit("the export is not very good, and the API client " * 20), F.col("id"))
+    rows = spark.range(0, 4000, 1, 1).select(text.alias("text")).persist()
+    rows.count()
+
+    def seconds(cut):
+        def once():
+            start = time.perf_counter()
+            rows.select(F.sum(F.size(cut))).collect()
+            return time.perf_counter() - start
+
+        return min(once() for _ in range(4))
+
+    plain = seconds(F.regexp_extract_all("text", F.lit("[^ ]+"), F.lit(0)))
+    assert seconds(tokens_of(F.col("text"))) < 7 * plain
+    rows.unpersist()
+
+
+def test_every_white_space_separates_tokens(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    text = "".join(f"ab{s}-c.d-{s}{s}" for s in spaces)  # made up
+    got = spark.createDataFrame([(text,), (None,)], "text string").select(tokens_of(F.col("text"))).collect()
+    assert [r[0] for r in got] == [["ab", "c.d"] * len(spaces), []]
+
+
 def test_presets_change_scores(spark, lex):
     v2 = sentiment.lexicon_override(lex, sentiment.PRESET_V2)
     d = lexicon_dict(v2)
