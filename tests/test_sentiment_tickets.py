@@ -227,3 +227,9 @@ def test_each_text_is_cut_into_tokens_once(spark, capsys):
     scored.explain()
     assert capsys.readouterr().out.count("regexp_extract_all(") == 1
     assert {r["ticket_text"]: r["sentiment_score"] for r in scored.collect()} == {"a good day": 0.4404, "": 0.0, None: 0.0}
+
+
+def test_scorer_needs_no_interpreted_functions_over_hits(spark, lex):
+    texts = spark.createDataFrame([(t,) for t in ODD_TEXTS], "ticket_text string")
+    plan = sentiment.with_score(texts, "ticket_text", lex)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [f for f in ("collect_list(", "array_sort(", "arrays_zip(", "aggregate(") if f in plan]
