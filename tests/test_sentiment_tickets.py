@@ -233,3 +233,16 @@ def test_scorer_needs_no_interpreted_functions_over_hits(spark, lex):
     texts = spark.createDataFrame([(t,) for t in ODD_TEXTS], "ticket_text string")
     plan = sentiment.with_score(texts, "ticket_text", lex)._jdf.queryExecution().optimizedPlan().toString()
     assert not [f for f in ("collect_list(", "array_sort(", "arrays_zip(", "aggregate(") if f in plan]
+
+
+def test_scorer_disagreement_cuts_texts_into_tokens_once(spark, lex, capsys):
+    from churnlens.operators import reports
+
+    # Made-up tickets.
+    kept = spark.createDataFrame([(1, "the export is broken but fast"), (None, None), (2, "pricing")], "customer_id long, ticket_text string")
+    both = sentiment.with_scores(kept, "ticket_text", {p: sentiment.resolve_lexicon(lex, p) for p in sentiment.PRESETS}).collect()
+    for preset in sentiment.PRESETS:
+        d = lexicon_dict(sentiment.resolve_lexicon(lex, preset))
+        assert [r[preset] for r in both] == [B.score(r.ticket_text, d) for r in both]
+    reports.scorer_disagreement(kept, lex).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all(") == 1
