@@ -51,6 +51,14 @@ def test_csv_path_holds_one_plain_dataset(spark, tmp_path):
     assert csv_io.rewrite_in_place(spark, path, schema, lambda df: df.where("id > 0")).count() == 4
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark):
+    path = scratch_path(spark, "small-files")
+    csv_io.write_csv(spark.range(0, 250_000, 1, 1), path)
+    rows = spark.read.csv(path, header=True).groupBy(F.input_file_name()).count()
+    counts = [r["count"] for r in rows.collect()]
+    assert sum(counts) == 250_000 and max(counts) <= 100_000
+
+
 def test_malformed_csv_records_are_kept_apart(spark, tmp_path):
     # A made-up export: good records with every kind of odd text, and damaged ones among them.
     good = ['1,"a ""b"", c",2025-01-31', '2,"two\nlines",', '3,"",2025-02-01', "4,,2025-02-02"]
